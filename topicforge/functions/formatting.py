@@ -15,6 +15,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def double_text(x: float) -> str:
@@ -40,7 +41,7 @@ def double_text(x: float) -> str:
     return f"{sign}{mantissa}E{exponent}"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _double_text_udf(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if pd.isna(v) and not isinstance(v, float) else double_text(float(v)))
 

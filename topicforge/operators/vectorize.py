@@ -21,8 +21,6 @@ MAX_BROADCAST_VOCABULARY = 2_000_000
 # Number of hash buckets of the hashing vectoriser.
 HASH_BUCKETS = 200_000
 
-_EMPTY_INTS = F.array().cast("array<int>")
-_EMPTY_LONGS = F.array().cast("array<bigint>")
 
 
 def vocabulary_terms(vocab: DataFrame, max_terms: int = MAX_BROADCAST_VOCABULARY) -> list[str] | None:
@@ -77,8 +75,8 @@ def count_vectors_by_join(
     grouped = pairs.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("term_id", "tf"))).alias("_p"))
     return (
         docs.join(grouped, key, "left")
-        .withColumn("term_ids", F.coalesce(F.transform("_p", lambda s: s["term_id"]), _EMPTY_INTS))
-        .withColumn("counts", F.coalesce(F.transform("_p", lambda s: s["tf"]), _EMPTY_LONGS))
+        .withColumn("term_ids", F.coalesce(F.transform("_p", lambda s: s["term_id"]), F.array().cast("array<int>")))
+        .withColumn("counts", F.coalesce(F.transform("_p", lambda s: s["tf"]), F.array().cast("array<bigint>")))
         .drop("_p")
     )
 

@@ -65,3 +65,12 @@ def approx_review_length_quantiles(spark: SparkSession, folder: str) -> DataFram
         n, values = sketches.length_quantiles(df, "n", QUANTILES)
         rows.extend((scope, q, n, v) for q, v in zip(QUANTILES, values))
     return spark.createDataFrame(rows, "scope string, q double, n_reviews bigint, value bigint")
+
+
+# Reference SQL (DuckDB) for the delivery audit.
+DELIVERY_AUDIT_SQL = r"""
+SELECT review_id, count(*) AS n_rows, count(DISTINCT loaded_at) AS n_versions,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded,
+       (count(DISTINCT review_text) + CASE WHEN count(review_text) < count(*) THEN 1 ELSE 0 END) > 1 AS text_changed
+FROM book_reviews GROUP BY review_id HAVING count(*) > 1
+"""

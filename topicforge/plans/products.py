@@ -196,3 +196,27 @@ def export_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     lines = materialize(lines)
     write_lines(lines.orderBy("term_id"), new_work_dir(spark, "vocabulary-lines"))
     return lines
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_KEPT_SQL = r"""
+WITH kept AS (
+  SELECT line_no, review, len(regexp_split_to_array(review, '[ \t\n\x0B\f\r]')) AS n_pieces
+  FROM product_reviews WHERE review IS NOT NULL
+    AND len(regexp_split_to_array(review, '[ \t\n\x0B\f\r]')) >= 4
+)"""
+
+DROP_SHORT_REVIEWS_SQL = _KEPT_SQL + r"""
+SELECT line_no, CAST(n_pieces AS INTEGER) AS n_pieces FROM kept
+"""
+
+KEEP_ALPHA_TOKENS_SQL = _KEPT_SQL + r"""
+SELECT line_no,
+  list_filter(regexp_split_to_array(lower(review), '[ \t\n\x0B\f\r]'), lambda t: regexp_full_match(t, '[a-z]{4,}')) AS tokens
+FROM kept
+"""
+
+NUMBER_DOCUMENTS_SQL = _KEPT_SQL + r"""
+SELECT line_no, row_number() OVER (ORDER BY line_no) - 1 AS doc_idx FROM kept
+"""

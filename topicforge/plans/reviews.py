@@ -290,3 +290,88 @@ def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "tokens")
     write_token_table(lenient_tokens(spark, folder), path)
     return read_token_table(spark, path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Statements over the input tables that state what the jobs above return.
+
+_CURRENT_TEXTS_SQL = r"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY loaded_at DESC) AS rn FROM book_reviews
+), current_texts AS (
+  SELECT * FROM ranked WHERE rn = 1 AND review_text IS NOT NULL
+)"""
+
+_STOP_LISTS_SQL = r""", basic AS (
+  SELECT list(DISTINCT t) AS basic_terms FROM (
+    SELECT lower(regexp_replace(term, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS t
+    FROM stop_terms WHERE list_name = 'basic') WHERE t <> ''
+), extended AS (
+  SELECT list(DISTINCT t) AS ext_terms FROM (
+    SELECT lower(regexp_replace(term, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS t
+    FROM stop_terms WHERE list_name = 'extended') WHERE t <> ''
+), normalized AS (
+  SELECT review_id,
+    list_filter(
+      list_transform(
+        flatten(list_transform(
+          list_filter(regexp_split_to_array(lower(review_text), '[ \t\n\x0B\f\r]'),
+                      lambda t: NOT list_contains(coalesce(basic_terms, []), t)),
+          lambda t: string_split(t, ','))),
+        lambda t: regexp_replace(t, '[^A-Za-z]', '', 'g')),
+      lambda t: length(t) >= 3) AS tokens
+  FROM current_texts, basic
+)"""
+
+CURRENT_REVIEWS_SQL = r"""
+SELECT review_id, asin, reviewer_id, review_text, overall, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY loaded_at DESC) AS rn FROM book_reviews
+) WHERE rn = 1
+"""
+
+DROP_NULL_TEXT_SQL = r"""
+SELECT review_id, loaded_at, review_text FROM book_reviews WHERE review_text IS NOT NULL
+"""
+
+LIMIT_CORPUS_SQL = _CURRENT_TEXTS_SQL + r"""
+SELECT review_id, review_text FROM current_texts ORDER BY review_id LIMIT 10000
+"""
+
+SPLIT_CORPUS_SQL = _CURRENT_TEXTS_SQL + r"""
+SELECT review_id,
+  CASE WHEN ('0x' || substr(md5('1435876747:' || CAST(review_id AS VARCHAR)), 1, 8))::UBIGINT < 3435973836.8
+       THEN 'train' ELSE 'test' END AS split
+FROM current_texts
+"""
+
+TOKENIZE_REVIEWS_SQL = _CURRENT_TEXTS_SQL + r"""
+SELECT review_id, regexp_split_to_array(lower(review_text), '[ \t\n\x0B\f\r]') AS tokens FROM current_texts
+"""
+
+REMOVE_BASIC_STOPWORDS_SQL = _CURRENT_TEXTS_SQL + _STOP_LISTS_SQL + r"""
+SELECT review_id,
+  list_filter(regexp_split_to_array(lower(review_text), '[ \t\n\x0B\f\r]'),
+              lambda t: NOT list_contains(coalesce(basic_terms, []), t)) AS tokens
+FROM current_texts, basic
+"""
+
+NORMALIZE_TOKENS_SQL = _CURRENT_TEXTS_SQL + _STOP_LISTS_SQL + r"""
+SELECT review_id, tokens FROM normalized
+"""
+
+FILTER_STOPWORDS_SQL = _CURRENT_TEXTS_SQL + _STOP_LISTS_SQL + r"""
+SELECT review_id,
+  list_filter(tokens, lambda t: NOT (length(t) <= 2 OR regexp_matches(t, '^[0-9]')
+                                    OR list_contains(coalesce(ext_terms, []), t))) AS tokens
+FROM normalized, extended
+"""
+
+STRIP_STOPWORDS_TEXT_SQL = _CURRENT_TEXTS_SQL + _STOP_LISTS_SQL + r"""
+SELECT review_id,
+  array_to_string(list_filter(
+    CASE WHEN w = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(w, '[ \t\n\x0B\f\r]+') END,
+    lambda t: NOT (length(t) <= 2 OR regexp_matches(t, '^[0-9]')
+                   OR list_contains(coalesce(ext_terms, []), t))), ' ') AS text
+FROM (SELECT review_id, regexp_replace(review_text, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS w
+      FROM current_texts), extended
+"""

@@ -48,8 +48,8 @@ def libsvm_checked(lines: DataFrame) -> DataFrame:
     fields = _fields(t)
     pairs = F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0)))
     pair_ok = F.forall(pairs, lambda p: p.rlike(rf"\A\d+:{NUMBER}\z"))
-    idx = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).cast("decimal(38,0)"))
-    vals = F.transform(pairs, lambda p: F.substring_index(p, ":", -1).cast("double"))
+    idx = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("decimal(38,0)"))
+    vals = F.transform(pairs, lambda p: F.substring_index(p, ":", -1).try_cast("double"))
     checked = lines.select(
         "line_no",
         t.alias("_t"),
@@ -71,8 +71,8 @@ def libsvm_checked(lines: DataFrame) -> DataFrame:
     return checked.select(
         "line_no",
         reason.alias("reason"),
-        F.col("_label").cast("double").alias("label"),
-        F.col("_idx").cast("array<int>").alias("file_indices"),
+        F.col("_label").try_cast("double").alias("label"),
+        F.col("_idx").try_cast("array<int>").alias("file_indices"),
         F.col("_vals").alias("values"),
     )
 
@@ -107,7 +107,7 @@ def count_matrix_checked(lines: DataFrame, width: int = COUNT_MATRIX_WIDTH) -> D
     t = _trimmed(F.col("line"))
     fields = _fields(t)
     nonblank = lines.select("line_no", t.alias("_t"), fields.alias("_f")).where(F.col("_t") != "")
-    values = F.transform("_f", lambda s: s.cast("double"))
+    values = F.transform("_f", lambda s: s.try_cast("double"))
     reason = (
         F.when(F.size("_f") > width, "too_wide")
         .when(~F.forall("_f", lambda s: s.rlike(rf"\A{NUMBER}\z")), "non_numeric")
