@@ -49,21 +49,20 @@ def read_json_reviews(
 ) -> DataFrame:
     """Read JSON Lines review records with a declared schema (no inference pass).
 
-    A line that is not a JSON object is set aside: with ``quarantine_path``
-    its raw text is written there, and it is left out of the result.  Fields
-    absent from a line read as null.
+    Lines are read as text and parsed with ``from_json`` in permissive mode,
+    in one scan.  A non-blank line that is not a JSON object matching the
+    schema is set aside: with ``quarantine_path`` its raw text is written
+    there, and it is left out of the result.  Blank lines are skipped and
+    fields absent from a line read as null.
     """
     with_corrupt = StructType(schema.fields + [StructField(_CORRUPT, StringType())])
-    raw = (
-        spark.read.schema(with_corrupt)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-        .json(path)
-    )
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "timestampFormat": JSON_TIMESTAMP_FORMAT}
+    lines = spark.read.text(path).where(F.trim(F.col("value")) != "")
+    parsed = lines.select("value", F.from_json("value", with_corrupt, options).alias("_r"))
+    bad = F.col("_r").isNull() | F.col(f"_r.{_CORRUPT}").isNotNull()
     if quarantine_path is not None:
-        raw.where(F.col(_CORRUPT).isNotNull()).select(_CORRUPT).write.mode("errorifexists").text(quarantine_path)
-    return raw.where(F.col(_CORRUPT).isNull()).drop(_CORRUPT)
+        parsed.where(bad).select("value").write.mode("errorifexists").text(quarantine_path)
+    return parsed.where(~bad).select([F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields])
 
 
 def write_json_reviews(df: DataFrame, path: str) -> None:
@@ -91,6 +90,9 @@ def read_csv_reviews(spark: SparkSession, path: str, columns: list[str] = PRODUC
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        # No null marker: an unquoted empty field reads as null and a quoted
+        # empty field ("") as the empty string, as the writer emits them.
+        .option("nullValue", None)
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -87,7 +87,7 @@ def parse_libsvm(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = libsvm_checked(lines)
     valid = checked.where(F.col("reason").isNull())
     invalid = checked.where(F.col("reason").isNotNull()).select("line_no", "reason")
-    width = valid.agg(F.max(F.element_at("file_indices", -1))).first()[0]
+    width = valid.agg(F.max(F.array_max("file_indices"))).first()[0]
     width = int(width or 0)
     parsed = valid.select(
         "line_no",
