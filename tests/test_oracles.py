@@ -26,6 +26,26 @@ CASES = [
     ("drop_short_reviews", products.drop_short_reviews, products.DROP_SHORT_REVIEWS_SQL),
     ("keep_alpha_tokens", products.keep_alpha_tokens, products.KEEP_ALPHA_TOKENS_SQL),
     ("number_documents", products.number_documents, products.NUMBER_DOCUMENTS_SQL),
+    ("stem_dictionary", reviews.stem_dictionary, reviews.STEM_DICTIONARY_SQL),
+    ("stop_lexicon", reviews.stop_lexicon, reviews.STOP_LEXICON_SQL),
+    ("filter_stemmed_stopwords", reviews.filter_stemmed_stopwords, reviews.FILTER_STEMMED_STOPWORDS_SQL),
+    ("strip_stemmed_stopwords_text", reviews.strip_stemmed_stopwords_text, reviews.STRIP_STEMMED_STOPWORDS_TEXT_SQL),
+    ("stem_groups", reviews.stem_groups, reviews.STEM_GROUPS_SQL),
+    ("stopword_removal_counts", reviews.stopword_removal_counts, reviews.STOPWORD_REMOVAL_COUNTS_SQL),
+    ("document_frequency", reviews.document_frequency, reviews.DOCUMENT_FREQUENCY_SQL),
+    ("pruned_vocabulary", reviews.pruned_vocabulary, reviews.PRUNED_VOCABULARY_SQL),
+    ("thresholded_vectors", reviews.thresholded_vectors, reviews.THRESHOLDED_VECTORS_SQL),
+    ("empty_vector_reviews", reviews.empty_vector_reviews, reviews.EMPTY_VECTOR_REVIEWS_SQL),
+    ("corpus_profile", reviews.corpus_profile, reviews.CORPUS_PROFILE_SQL),
+    ("store_tokens", reviews.store_tokens, reviews.FILTER_STEMMED_STOPWORDS_SQL),
+    ("term_counts", products.term_counts, products.TERM_COUNTS_SQL),
+    ("ranked_vocabulary", products.ranked_vocabulary, products.RANKED_VOCABULARY_SQL),
+    ("count_vectors", products.count_vectors, products.COUNT_VECTORS_SQL),
+    ("store_splits", products.store_splits, products.STORE_SPLITS_SQL),
+    ("export_vector_lines", products.export_vector_lines, products.EXPORT_VECTOR_LINES_SQL),
+    ("export_token_lines", products.export_token_lines, products.EXPORT_TOKEN_LINES_SQL),
+    ("export_vocabulary", products.export_vocabulary, products.EXPORT_VOCABULARY_SQL),
+    ("tfidf_vectors", products.tfidf_vectors, products.TFIDF_VECTORS_SQL),
 ]
 
 

@@ -102,42 +102,36 @@ def _suffix_rules(w: Column, n: Column, p: Column, rules, cond) -> Column:
     return expr.otherwise(w)
 
 
-def stem_terms(df: DataFrame, term_col: str = "term", stem_col: str = "stem") -> DataFrame:
-    """Add ``stem_col`` holding the Porter stem of ``term_col``.
+def _build_steps() -> list[tuple]:
+    """The ordered column assignments that carry a word through the algorithm.
 
-    Each step is its own projection; Spark keeps them apart because every step
-    references the previous word several times.  Apply this to distinct terms.
+    Each entry is one projection of (name, expression) pairs computed from the
+    columns before it; the word being stemmed is ``_w``, with its
+    length ``_n`` and consonant/vowel pattern ``_p`` recomputed after every
+    change, so each step reads them instead of re-deriving them per rule.
     """
     w, n, p = F.col("_w"), F.col("_n"), F.col("_p")
+    steps: list[tuple] = []
 
-    def with_pattern(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("_n", F.length("_w")).withColumn("_p", cv_pattern(F.col("_w")))
-
-    out = df.withColumn("_w", F.col(term_col))
-    out = with_pattern(out)
+    def with_pattern() -> None:
+        steps.append(("_n", F.length("_w"), "_p", cv_pattern(F.col("_w"))))
 
+    with_pattern()
     # Step 1a: plurals.
-    step1a = (
-        F.when(w.endswith("sses"), _left(w, n, 2))
-        .when(w.endswith("ies"), _left(w, n, 2))
-        .when(w.endswith("s") & ~w.endswith("ss"), _left(w, n, 1))
-        .otherwise(w)
-    )
-    out = with_pattern(out.withColumn("_w", step1a))
-
-    # Step 1b: -eed, -ed, -ing.  _cut is the number of characters removed,
+    steps.append(("_w", F.when(w.endswith("sses"), _left(w, n, 2))
+                  .when(w.endswith("ies"), _left(w, n, 2))
+                  .when(w.endswith("s") & ~w.endswith("ss"), _left(w, n, 1))
+                  .otherwise(w)))
+    with_pattern()
+    # Step 1b: -eed, -ed, -ing.  _cut is the number of characters removed;
     # _fix marks that -ed or -ing went and the stem may need repair.
-    cut = (
-        F.when(w.endswith("eed"), F.when(_m_gt0(_prefix(p, n, 3)), F.lit(1)).otherwise(F.lit(0)))
-        .when(w.endswith("ed"), F.when(_prefix(p, n, 2).contains("v"), F.lit(2)).otherwise(F.lit(0)))
-        .when(w.endswith("ing"), F.when(_prefix(p, n, 3).contains("v"), F.lit(3)).otherwise(F.lit(0)))
-        .otherwise(F.lit(0))
-    )
-    out = out.withColumn("_cut", cut)
-    out = out.withColumn("_fix", F.col("_cut") >= 2)
-    out = out.withColumn("_w", F.substring(w, F.lit(1), n - F.col("_cut")))
-    out = out.withColumn("_p", F.substring(p, F.lit(1), n - F.col("_cut")))
-    out = out.withColumn("_n", F.length("_w"))
+    steps.append(("_cut", F.when(w.endswith("eed"), F.when(_m_gt0(_prefix(p, n, 3)), F.lit(1)).otherwise(F.lit(0)))
+                  .when(w.endswith("ed"), F.when(_prefix(p, n, 2).contains("v"), F.lit(2)).otherwise(F.lit(0)))
+                  .when(w.endswith("ing"), F.when(_prefix(p, n, 3).contains("v"), F.lit(3)).otherwise(F.lit(0)))
+                  .otherwise(F.lit(0))))
+    steps.append(("_fix", F.col("_cut") >= 2))
+    steps.append(("_w", F.substring(w, F.lit(1), n - F.col("_cut")), "_p", F.substring(p, F.lit(1), n - F.col("_cut"))))
+    steps.append(("_n", F.length("_w")))
     repaired = (
         F.when(w.endswith("at") | w.endswith("bl") | w.endswith("iz"), F.concat(w, F.lit("e")))
         .when(_doublec(w, p) & ~F.substring(w, -1, 1).isin("l", "s", "z"), _left(w, n, 1))
@@ -145,18 +139,17 @@ def stem_terms(df: DataFrame, term_col: str = "term", stem_col: str = "stem") ->
         .when(_m_eq1(p) & (n >= 3) & _ends_cvc(w, p), F.concat(w, F.lit("e")))
         .otherwise(w)
     )
-    out = with_pattern(out.withColumn("_w", F.when(F.col("_fix"), repaired).otherwise(w)))
-
+    steps.append(("_w", F.when(F.col("_fix"), repaired).otherwise(w)))
+    with_pattern()
     # Step 1c: final y becomes i when the stem has a vowel.
-    step1c = F.when(
-        w.endswith("y") & _prefix(p, n, 1).contains("v"), F.concat(_left(w, n, 1), F.lit("i"))
-    ).otherwise(w)
-    out = with_pattern(out.withColumn("_w", step1c))
-
+    steps.append(("_w", F.when(w.endswith("y") & _prefix(p, n, 1).contains("v"),
+                               F.concat(_left(w, n, 1), F.lit("i"))).otherwise(w)))
+    with_pattern()
     # Steps 2 and 3: double and single suffixes, m > 0.
-    out = with_pattern(out.withColumn("_w", _suffix_rules(w, n, p, STEP2_RULES, _m_gt0)))
-    out = with_pattern(out.withColumn("_w", _suffix_rules(w, n, p, STEP3_RULES, _m_gt0)))
-
+    steps.append(("_w", _suffix_rules(w, n, p, STEP2_RULES, _m_gt0)))
+    with_pattern()
+    steps.append(("_w", _suffix_rules(w, n, p, STEP3_RULES, _m_gt0)))
+    with_pattern()
     # Step 4: remove a suffix when m > 1; -ion only after s or t.
     step4 = None
     for suffix in STEP4_SUFFIXES:
@@ -166,22 +159,44 @@ def stem_terms(df: DataFrame, term_col: str = "term", stem_col: str = "stem") ->
             cond = cond & F.substring(w, -4, 1).isin("s", "t") & (n >= 4)
         branch = F.when(cond, _left(w, n, drop)).otherwise(w)
         step4 = F.when(w.endswith(suffix), branch) if step4 is None else step4.when(w.endswith(suffix), branch)
-    out = with_pattern(out.withColumn("_w", step4.otherwise(w)))
-
+    steps.append(("_w", step4.otherwise(w)))
+    with_pattern()
     # Step 5a: final e; step 5b: ll -> l.  Both measure the word as it was
-    # before 5a, so _m_word is taken first.
-    out = out.withColumn("_mgt1", _m_gt1(p))
-    prefix_p = _prefix(p, n, 1)
-    prefix_w = _left(w, n, 1)
+    # before 5a, so that measure is kept first.
+    steps.append(("_mgt1", _m_gt1(p)))
+    prefix_p, prefix_w = _prefix(p, n, 1), _left(w, n, 1)
     drop_e = w.endswith("e") & (
         _m_gt1(prefix_p) | (_m_eq1(prefix_p) & ~((n >= 4) & _ends_cvc(prefix_w, prefix_p)))
     )
-    out = out.withColumn("_w", F.when(drop_e, prefix_w).otherwise(w))
-    out = out.withColumn(
-        "_w", F.when(w.endswith("ll") & F.col("_mgt1"), _left(w, F.length(w), 1)).otherwise(w)
-    )
+    steps.append(("_w", F.when(drop_e, prefix_w).otherwise(w)))
+    steps.append(("_w", F.when(w.endswith("ll") & F.col("_mgt1"), _left(w, F.length(w), 1)).otherwise(w)))
+    return steps
 
-    # Words of one or two characters are left alone.
+
+_STEP_CACHE: dict[int, list[tuple]] = {}
+
+
+def _steps() -> list[tuple]:
+    """The step expressions, built once per SparkContext (building them is many JVM calls)."""
+    from pyspark import SparkContext
+
+    key = id(SparkContext._active_spark_context)
+    if key not in _STEP_CACHE:
+        _STEP_CACHE.clear()
+        _STEP_CACHE[key] = _build_steps()
+    return _STEP_CACHE[key]
+
+
+def stem_terms(df: DataFrame, term_col: str = "term", stem_col: str = "stem") -> DataFrame:
+    """Add ``stem_col`` holding the Porter stem of ``term_col``.
+
+    Each step is its own projection; Spark keeps them apart because every step
+    references the previous word several times.  Apply this to distinct terms.
+    """
+    out = df.withColumn("_w", F.col(term_col))
+    for step in _steps():
+        out = out.withColumns(dict(zip(step[0::2], step[1::2])))
     src = F.col(term_col)
-    out = out.withColumn(stem_col, F.when(F.length(src) <= 2, src).otherwise(w))
+    # Words of one or two characters are left alone.
+    out = out.withColumn(stem_col, F.when(F.length(src) <= 2, src).otherwise(F.col("_w")))
     return out.drop("_w", "_n", "_p", "_cut", "_fix", "_mgt1")

@@ -30,15 +30,15 @@ from topicforge.functions.text import (
     normalize_tokens,
     tokenize,
 )
+from topicforge.functions.stemming import stem_terms
 from topicforge.operators.lexicon import (
     MAX_BLOCKED_TERMS,
-    collect_terms,
+    MAX_LEXICON_TERMS,
     remove_stop_tokens_exact,
     stem_blocked_terms,
-    stop_lexicon,
     stop_words,
 )
-from topicforge.runtime import collect_bounded
+from topicforge.runtime import TooLargeError, collect_bounded
 
 
 @dataclass(frozen=True)
@@ -51,11 +51,17 @@ class StopLists:
 
     @staticmethod
     def from_table(stop_terms: DataFrame) -> "StopLists":
-        return StopLists(
-            basic=collect_terms(stop_words(stop_terms, "basic")),
-            words=collect_terms(stop_words(stop_terms, "extended")),
-            lexicon=collect_terms(stop_lexicon(stop_terms).select("term")),
+        """Both lists and the stems of the extended list, gathered in one bounded job."""
+        listed = stop_words(stop_terms, "basic").select(F.lit("basic").alias("list_name"), "term").unionByName(
+            stop_words(stop_terms, "extended").select(F.lit("extended").alias("list_name"), "term")
         )
+        rows = collect_bounded(stem_terms(listed, "term", "stem"), 2 * MAX_LEXICON_TERMS)
+        if rows is None:
+            raise TooLargeError(f"stop lists larger than {MAX_LEXICON_TERMS} terms each")
+        basic = sorted({r["term"] for r in rows if r["list_name"] == "basic"})
+        words = sorted({r["term"] for r in rows if r["list_name"] == "extended"})
+        stems = {r["stem"] for r in rows if r["list_name"] == "extended"}
+        return StopLists(basic=basic, words=words, lexicon=sorted(set(words) | stems))
 
 
 def lenient_pre_tokens(text: Column, stops: StopLists) -> Column:

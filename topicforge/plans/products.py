@@ -20,7 +20,8 @@ from topicforge.operators.vectorize import hash_bucket, hashed_term_counts as ha
 from topicforge.operators.vocabulary import ranked_vocabulary as ranked_op
 from topicforge.operators.vocabulary import term_counts as term_counts_op
 from topicforge.plans import tables
-from topicforge.runtime import materialize, new_work_dir
+from topicforge.plans.stem_sql import stem_ctes
+from topicforge.runtime import materialize, new_work_dir, spread
 from topicforge.sources.stores import read_split, write_lines, write_splits
 from topicforge.sources.vector_text import token_line, vector_line
 
@@ -34,8 +35,8 @@ def strict_documents_from(products: DataFrame, stops: StopLists) -> DataFrame:
     Written once to the checkpoint folder, because the vocabulary and the
     vectors both read it.
     """
-    kept = corpus.drop_short_docs(products.select("line_no", "review"), "review")
-    raw = products.select("review").where(F.col("review").isNotNull())
+    kept = corpus.drop_short_docs(spread(products.select("line_no", "review")), "review")
+    raw = spread(products.select("review").where(F.col("review").isNotNull()))
     cleaned = clean_strict(kept, stops, "line_no", "review", raw_texts=raw).select("line_no", "tokens")
     return materialize(corpus.number_documents(cleaned, "line_no").select("doc_idx", "line_no", "tokens"))
 
@@ -220,3 +221,78 @@ FROM kept
 NUMBER_DOCUMENTS_SQL = _KEPT_SQL + r"""
 SELECT line_no, row_number() OVER (ORDER BY line_no) - 1 AS doc_idx FROM kept
 """
+
+# Strict cleaning with the stem-aware stop filter, numbering, ranked vocabulary and vectors.
+_STRICT_SQL = _KEPT_SQL + r""", ext_words AS (
+  SELECT DISTINCT t AS term FROM (
+    SELECT lower(regexp_replace(term, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS t
+    FROM stop_terms WHERE list_name = 'extended') WHERE t <> ''
+), """ + stem_ctes("ext_words", "ext_stems") + r""", lexicon AS (SELECT term FROM ext_words UNION SELECT stem FROM ext_stems),
+alpha AS (
+  SELECT line_no, list_filter(regexp_split_to_array(lower(review), '[ \t\n\x0B\f\r]'), lambda t: regexp_full_match(t, '[a-z]{4,}')) AS tokens
+  FROM kept
+), cand AS (SELECT DISTINCT unnest(tokens) AS term FROM alpha), """ + stem_ctes("cand", "cand_stems") + r""",
+blocked_list AS (
+  SELECT coalesce(list(term), []) AS blocked_terms FROM cand_stems
+  WHERE term IN (SELECT term FROM lexicon) OR stem IN (SELECT term FROM lexicon)
+), docs AS (
+  SELECT row_number() OVER (ORDER BY line_no) - 1 AS doc_idx, line_no,
+    list_filter(tokens, lambda t: NOT (length(t) <= 2 OR regexp_matches(t, '^[0-9]') OR list_contains(blocked_terms, t))) AS tokens
+  FROM alpha, blocked_list
+), counts AS (
+  SELECT term, CAST(count(*) AS BIGINT) AS term_count FROM (SELECT unnest(tokens) AS term FROM docs) GROUP BY term
+), ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY term_count DESC, term) - 1 AS INTEGER) AS term_id, term, term_count FROM counts
+), vocab AS (SELECT * FROM ranked WHERE term_id < (SELECT count(*) - 1 FROM counts)),
+doc_tf AS (
+  SELECT doc_idx, term, CAST(count(*) AS BIGINT) AS tf FROM (SELECT doc_idx, unnest(tokens) AS term FROM docs) GROUP BY doc_idx, term
+), vectors AS (
+  SELECT d.doc_idx, d.line_no,
+    CASE WHEN ('0x' || substr(md5('1:' || CAST(d.doc_idx AS VARCHAR)), 1, 8))::UBIGINT < 3435973836.8 THEN 'train' ELSE 'test' END AS split,
+    coalesce(v.term_ids, []::INTEGER[]) AS term_ids, coalesce(v.counts, []::BIGINT[]) AS counts
+  FROM docs d LEFT JOIN (
+    SELECT doc_idx, list(term_id ORDER BY term_id) AS term_ids, list(tf ORDER BY term_id) AS counts
+    FROM doc_tf JOIN vocab USING (term) GROUP BY doc_idx) v USING (doc_idx)
+)"""
+
+TERM_COUNTS_SQL = _STRICT_SQL + r"""
+SELECT term, term_count FROM counts
+"""
+
+RANKED_VOCABULARY_SQL = _STRICT_SQL + r"""
+SELECT term_id, term, term_count FROM vocab
+"""
+
+COUNT_VECTORS_SQL = _STRICT_SQL + r"""
+SELECT doc_idx, term_ids, counts FROM vectors
+"""
+
+PREPARE_STRICT_VECTORS_SQL = _STRICT_SQL + r"""
+SELECT doc_idx, line_no, split, term_ids, counts FROM vectors
+"""
+
+STORE_SPLITS_SQL = _STRICT_SQL + r"""
+SELECT doc_idx, line_no, split, term_ids, counts FROM vectors WHERE split = 'test'
+"""
+
+EXPORT_VECTOR_LINES_SQL = _STRICT_SQL + r"""
+SELECT doc_idx, '(' || CAST(doc_idx AS VARCHAR) || ',(' || CAST((SELECT count(*) FROM vocab) AS VARCHAR) || ',['
+  || array_to_string(term_ids, ',') || '],['
+  || array_to_string(list_transform(counts, lambda c: CAST(c AS VARCHAR) || '.0'), ',') || ']))' AS line
+FROM vectors
+"""
+
+EXPORT_TOKEN_LINES_SQL = _STRICT_SQL + r"""
+SELECT doc_idx, '[' || array_to_string(tokens, ', ') || ']' AS line FROM docs
+"""
+
+EXPORT_VOCABULARY_SQL = _STRICT_SQL + r"""
+SELECT term_id, term || ' -> ' || CAST(term_count AS VARCHAR) AS line FROM vocab
+"""
+
+TFIDF_VECTORS_SQL = _STRICT_SQL + r""", long AS (
+  SELECT doc_idx, unnest(term_ids) AS term_id, unnest(counts) AS cnt FROM vectors
+), dfs AS (SELECT term_id, count(*) AS df FROM long GROUP BY term_id)
+SELECT doc_idx, term_id, cnt * ln(((SELECT count(*) FROM vectors) + 1.0) / (df + 1.0)) AS weight
+FROM long JOIN dfs USING (term_id)
+"""

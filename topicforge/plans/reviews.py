@@ -25,7 +25,8 @@ from topicforge.operators.vectorize import count_vectors
 from topicforge.operators.vocabulary import document_frequency as doc_freq_table
 from topicforge.operators.vocabulary import pruned_vocabulary as pruned_vocab_table
 from topicforge.plans import tables
-from topicforge.runtime import collect_bounded, materialize, new_work_dir
+from topicforge.plans.stem_sql import stem_ctes
+from topicforge.runtime import collect_bounded, materialize, new_work_dir, spread
 from topicforge.sources.stores import read_token_table, write_token_table
 
 REVIEW_COLUMNS = ["review_id", "asin", "reviewer_id", "review_text", "overall", "loaded_at"]
@@ -49,7 +50,7 @@ def current_texts(book: DataFrame, extra: list[str] | None = None) -> DataFrame:
 def lenient_tokens_from(book: DataFrame, stops: StopLists, extra: list[str] | None = None) -> DataFrame:
     """Cleaned token lists of the current reviews: (review_id, tokens, *extra)."""
     current = current_texts(book, extra)
-    raw_texts = book.select("review_text").where(F.col("review_text").isNotNull())
+    raw_texts = spread(book.select("review_text").where(F.col("review_text").isNotNull()))
     cleaned = clean_lenient(current, stops, raw_texts=raw_texts)
     keep = ["review_id", "tokens"] + [c for c in (extra or []) if c not in ("review_id", "tokens")]
     return cleaned.select(*keep)
@@ -155,7 +156,7 @@ def strip_stemmed_stopwords_text(spark: SparkSession, folder: str) -> DataFrame:
     stops = StopLists.from_table(tables.stop_terms(spark, folder))
     current = current_texts(tables.book_reviews(spark, folder))
     words = current.select("review_id", split_words(F.col("review_text")).alias("tokens"))
-    raw = tables.book_reviews(spark, folder).where(F.col("review_text").isNotNull())
+    raw = spread(tables.book_reviews(spark, folder).select("review_text").where(F.col("review_text").isNotNull()))
     candidates = raw.select(F.explode(split_words(F.col("review_text"))).alias("term"))
     kept = remove_stemmed_stop_tokens(words, "review_id", "tokens", stops, candidates)
     return kept.select("review_id", F.array_join("tokens", " ").alias("text"))
@@ -375,3 +376,130 @@ SELECT review_id,
 FROM (SELECT review_id, regexp_replace(review_text, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS w
       FROM current_texts), extended
 """
+
+# Stem-aware cleaning: the extended list and its stems form the lexicon; a
+# normalised token is blocked when it or its stem is in the lexicon.
+_CLEANED_SQL = (
+    _CURRENT_TEXTS_SQL
+    + _STOP_LISTS_SQL
+    + r""", ext_words AS (SELECT unnest(ext_terms) AS term FROM extended), """
+    + stem_ctes("ext_words", "ext_stems")
+    + r""", lexicon AS (SELECT term FROM ext_words UNION SELECT stem FROM ext_stems),
+cand AS (SELECT DISTINCT unnest(tokens) AS term FROM normalized), """
+    + stem_ctes("cand", "cand_stems")
+    + r""", blocked AS (
+  SELECT term FROM cand_stems WHERE term IN (SELECT term FROM lexicon) OR stem IN (SELECT term FROM lexicon)
+), blocked_list AS (SELECT coalesce(list(term), []) AS blocked_terms FROM blocked),
+cleaned AS (
+  SELECT review_id,
+    list_filter(tokens, lambda t: NOT (length(t) <= 2 OR regexp_matches(t, '^[0-9]') OR list_contains(blocked_terms, t))) AS tokens
+  FROM normalized, blocked_list
+), doc_freq AS (
+  SELECT term, CAST(count(*) AS BIGINT) AS term_count, CAST(count(DISTINCT review_id) AS BIGINT) AS doc_freq
+  FROM (SELECT review_id, unnest(tokens) AS term FROM cleaned) GROUP BY term
+), vocab AS (
+  SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY term_count DESC, term) - 1 AS INTEGER) AS term_id, term, term_count, doc_freq
+    FROM doc_freq WHERE doc_freq >= 2) WHERE term_id < 1500000
+), review_tf AS (
+  SELECT review_id, term, CAST(count(*) AS BIGINT) AS tf FROM (SELECT review_id, unnest(tokens) AS term FROM cleaned)
+  GROUP BY review_id, term
+), thresholded AS (
+  SELECT c.review_id,
+    coalesce(v.term_ids, []::INTEGER[]) AS term_ids, coalesce(v.counts, []::BIGINT[]) AS counts
+  FROM cleaned c LEFT JOIN (
+    SELECT review_id, list(term_id ORDER BY term_id) AS term_ids, list(tf ORDER BY term_id) AS counts
+    FROM review_tf JOIN vocab USING (term) WHERE tf >= 2 GROUP BY review_id) v USING (review_id)
+)"""
+)
+
+STEM_DICTIONARY_SQL = _CLEANED_SQL + r"""
+SELECT term, stem FROM cand_stems
+"""
+
+STOP_LEXICON_SQL = _CLEANED_SQL + r"""
+SELECT term, bool_or(is_word) AS is_word, bool_or(is_stem) AS is_stem FROM (
+  SELECT term, true AS is_word, false AS is_stem FROM ext_words
+  UNION ALL SELECT stem, false, true FROM ext_stems) GROUP BY term
+"""
+
+FILTER_STEMMED_STOPWORDS_SQL = _CLEANED_SQL + r"""
+SELECT review_id, tokens FROM cleaned
+"""
+
+DOCUMENT_FREQUENCY_SQL = _CLEANED_SQL + r"""
+SELECT term, term_count, doc_freq FROM doc_freq
+"""
+
+PRUNED_VOCABULARY_SQL = _CLEANED_SQL + r"""
+SELECT term_id, term, term_count, doc_freq FROM vocab
+"""
+
+THRESHOLDED_VECTORS_SQL = _CLEANED_SQL + r"""
+SELECT review_id, term_ids, counts FROM thresholded
+"""
+
+EMPTY_VECTOR_REVIEWS_SQL = _CLEANED_SQL + r"""
+SELECT t.review_id,
+  CASE WHEN len(c.tokens) = 0 THEN 'no_tokens'
+       WHEN NOT EXISTS (SELECT 1 FROM review_tf r JOIN vocab v USING (term) WHERE r.review_id = t.review_id) THEN 'no_vocabulary_term'
+       ELSE 'below_min_tf' END AS reason,
+  CAST(len(c.tokens) AS INTEGER) AS n_tokens
+FROM thresholded t JOIN cleaned c USING (review_id) WHERE len(t.term_ids) = 0
+"""
+
+STEM_GROUPS_SQL = _CLEANED_SQL + r"""
+SELECT s.stem, list(d.term ORDER BY d.term) AS forms, CAST(count(*) AS INTEGER) AS n_forms,
+  CAST(sum(d.term_count) AS BIGINT) AS occurrences
+FROM doc_freq d JOIN cand_stems s USING (term) GROUP BY s.stem
+"""
+
+STOPWORD_REMOVAL_COUNTS_SQL = _CLEANED_SQL + r"""
+SELECT entry AS term, CAST(count(*) AS BIGINT) AS removed, CAST(count(DISTINCT review_id) AS BIGINT) AS reviews FROM (
+  SELECT o.review_id,
+    CASE WHEN o.tok IN (SELECT term FROM lexicon) THEN o.tok ELSE s.stem END AS entry
+  FROM (SELECT review_id, unnest(tokens) AS tok FROM normalized) o JOIN cand_stems s ON s.term = o.tok
+  WHERE NOT (length(o.tok) <= 2 OR regexp_matches(o.tok, '^[0-9]'))
+    AND (o.tok IN (SELECT term FROM lexicon) OR s.stem IN (SELECT term FROM lexicon)))
+GROUP BY entry
+"""
+
+STRIP_STEMMED_STOPWORDS_TEXT_SQL = (
+    _CURRENT_TEXTS_SQL
+    + _STOP_LISTS_SQL
+    + r""", ext_words AS (SELECT unnest(ext_terms) AS term FROM extended), """
+    + stem_ctes("ext_words", "ext_stems")
+    + r""", lexicon AS (SELECT term FROM ext_words UNION SELECT stem FROM ext_stems),
+words AS (
+  SELECT review_id, CASE WHEN w = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(w, '[ \t\n\x0B\f\r]+') END AS tokens
+  FROM (SELECT review_id, regexp_replace(review_text, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS w FROM current_texts)
+), cand AS (SELECT DISTINCT unnest(tokens) AS term FROM words), """
+    + stem_ctes("cand", "cand_stems")
+    + r""", blocked_list AS (
+  SELECT coalesce(list(term), []) AS blocked_terms FROM cand_stems
+  WHERE term IN (SELECT term FROM lexicon) OR stem IN (SELECT term FROM lexicon))
+SELECT review_id,
+  array_to_string(list_filter(tokens, lambda t: NOT (length(t) <= 2 OR regexp_matches(t, '^[0-9]')
+                                                     OR list_contains(blocked_terms, t))), ' ') AS text
+FROM words, blocked_list
+"""
+)
+
+CORPUS_PROFILE_SQL = _CLEANED_SQL + r""", raw AS (
+  SELECT review_id, regexp_split_to_array(lower(review_text), '[ \t\n\x0B\f\r]') AS tokens,
+    regexp_replace(review_text, '[ \t\n\x0B\f\r]', '', 'g') = '' AS is_empty FROM current_texts
+), stages AS (
+  SELECT 'raw' AS stage, review_id, tokens, is_empty FROM raw
+  UNION ALL SELECT 'normalized', review_id, tokens, len(tokens) = 0 FROM normalized
+  UNION ALL SELECT 'cleaned', review_id, tokens, len(tokens) = 0 FROM cleaned
+)
+SELECT stage, CAST(count(*) AS BIGINT) AS docs, CAST(sum(CASE WHEN is_empty THEN 1 ELSE 0 END) AS BIGINT) AS empty_docs,
+  CAST(sum(len(tokens)) AS BIGINT) AS tokens,
+  CAST((SELECT count(DISTINCT t) FROM (SELECT unnest(s2.tokens) AS t FROM stages s2 WHERE s2.stage = s.stage) WHERE t <> '') AS BIGINT) AS terms
+FROM stages s GROUP BY stage
+UNION ALL
+SELECT 'vectorized', count(*), sum(CASE WHEN len(term_ids) = 0 THEN 1 ELSE 0 END),
+  CAST(coalesce(sum(list_sum(counts)), 0) AS BIGINT),
+  (SELECT count(DISTINCT t) FROM (SELECT unnest(term_ids) AS t FROM thresholded))
+FROM thresholded
+"""

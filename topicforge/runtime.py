@@ -49,6 +49,20 @@ def collect_bounded(df: DataFrame, max_rows: int) -> list | None:
     return rows
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    A large input is split into many scan partitions and passes through
+    unchanged; a small file that arrives as one or two splits (for example a
+    Parquet file with a single row group) would otherwise leave CPU-heavy text
+    work on one core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from the copy.
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from topicforge.runtime import spread
+
 # Declared schema of a book review record (JSON Lines).
 BOOK_REVIEW_SCHEMA = StructType(
     [
@@ -57,7 +59,7 @@ def read_json_reviews(
     """
     with_corrupt = StructType(schema.fields + [StructField(_CORRUPT, StringType())])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "timestampFormat": JSON_TIMESTAMP_FORMAT}
-    lines = spark.read.text(path).where(F.trim(F.col("value")) != "")
+    lines = spread(spark.read.text(path)).where(F.trim(F.col("value")) != "")
     parsed = lines.select("value", F.from_json("value", with_corrupt, options).alias("_r"))
     bad = F.col("_r").isNull() | F.col(f"_r.{_CORRUPT}").isNotNull()
     if quarantine_path is not None:

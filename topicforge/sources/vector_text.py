@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicforge.functions.text import WHITESPACE, WHITESPACE_RUN
-from topicforge.runtime import number_rows
+from topicforge.runtime import materialize, number_rows, spread
 
 # A decimal number as written in vector files: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent.
@@ -30,12 +30,14 @@ def _fields(trimmed: Column) -> Column:
 
 
 def _ascending(values: Column) -> Column:
-    return F.when(F.size(values) < 2, F.lit(True)).otherwise(
-        F.forall(
-            F.sequence(F.lit(2), F.greatest(F.size(values), F.lit(2))),
-            lambda i: F.element_at(values, i) > F.element_at(values, i - 1),
-        )
-    )
+    """Strictly ascending, checked in one pass over the array (no indexed access)."""
+    start = F.struct(F.lit(None).cast("decimal(38,0)").alias("prev"), F.lit(True).alias("ok"))
+
+    def step(acc: Column, x: Column) -> Column:
+        ok = acc["ok"] & (acc["prev"].isNull() | (x > acc["prev"]))
+        return F.struct(x.alias("prev"), ok.alias("ok"))
+
+    return F.aggregate(values, start, step)["ok"]
 
 
 def libsvm_checked(lines: DataFrame) -> DataFrame:
@@ -82,9 +84,10 @@ def parse_libsvm(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Parsed: (line_no, label, size, indices, values), indices 0-based
     ascending; ``size`` is the largest file index over all valid lines (one
-    small aggregate).  Invalid: (line_no, reason).
+    small aggregate).  Invalid: (line_no, reason).  The checked lines are
+    written once, since the width, the rows and the quarantine all read them.
     """
-    checked = libsvm_checked(lines)
+    checked = materialize(libsvm_checked(spread(lines)))
     valid = checked.where(F.col("reason").isNull())
     invalid = checked.where(F.col("reason").isNotNull()).select("line_no", "reason")
     width = valid.agg(F.max(F.array_max("file_indices"))).first()[0]
@@ -123,7 +126,7 @@ def parse_count_matrix(lines: DataFrame, width: int = COUNT_MATRIX_WIDTH) -> tup
     numbered 0.. without gaps in line order.  Invalid: (line_no, reason).
     Blank lines are neither.
     """
-    checked = count_matrix_checked(lines, width)
+    checked = materialize(count_matrix_checked(spread(lines), width))
     valid = checked.where(F.col("reason").isNull())
     invalid = checked.where(F.col("reason").isNotNull()).select("line_no", "reason")
     entries = F.filter(
