@@ -21,6 +21,7 @@ from topicforge.operators.corpus import REVIEW_SEED, drop_null_text, hash_split,
 from topicforge.operators.topics import TopicModel
 from topicforge.operators.vectorize import count_vectors, with_vector
 from topicforge.plans.online_topics import MIN_TERM_FREQ, online_run
+from topicforge.plans import products, reviews
 from topicforge.plans.products import prepare_strict_vectors_from
 from topicforge.sources.reviews import read_csv_reviews, read_json_reviews
 from topicforge.sources.stores import append_json, read_token_table, write_token_table
@@ -107,3 +108,9 @@ def refresh_topic_model(
         summary.write.parquet(summary_dir)
         append_json(spark.read.parquet(summary_dir), f"{run_dir}/published")
     return spark.read.parquet(summary_dir)
+
+
+# Reference SQL (DuckDB) of the file-based jobs: the same results as the table-based ones.
+CLEAN_LENIENT_REVIEWS_SQL = reviews.FILTER_STEMMED_STOPWORDS_SQL
+PREPARE_STRICT_VECTORS_SQL = products.PREPARE_STRICT_VECTORS_SQL
+UPSERT_REVIEW_TOKENS_SQL = reviews.CURRENT_TOKENS_SQL

@@ -503,3 +503,7 @@ SELECT 'vectorized', count(*), sum(CASE WHEN len(term_ids) = 0 THEN 1 ELSE 0 END
   (SELECT count(DISTINCT t) FROM (SELECT unnest(term_ids) AS t FROM thresholded))
 FROM thresholded
 """
+
+CURRENT_TOKENS_SQL = _CLEANED_SQL + r"""
+SELECT c.review_id, c.tokens, t.loaded_at FROM cleaned c JOIN current_texts t USING (review_id)
+"""

@@ -113,3 +113,15 @@ def write_csv_reviews(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+# Reference SQL (DuckDB): a lossless round trip returns the table itself.
+READ_JSON_REVIEWS_SQL = """
+SELECT review_id, asin, reviewer_id, reviewer_name, review_text, summary, overall, helpful,
+       unix_review_time, review_time, loaded_at
+FROM book_reviews
+"""
+
+READ_CSV_REVIEWS_SQL = """
+SELECT line_no, product_id, rating, title, review, posted FROM product_reviews
+"""

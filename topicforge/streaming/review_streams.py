@@ -19,6 +19,7 @@ from topicforge.operators.cleaning import StopLists
 from topicforge.operators.topics import TopicModel
 from topicforge.operators.corpus import latest_versions
 from topicforge.operators.vectorize import vectorizer, vocabulary_terms
+from topicforge.plans.reviews import CURRENT_TOKENS_SQL, DOCUMENT_FREQUENCY_SQL
 from topicforge.sources.reviews import BOOK_REVIEW_SCHEMA
 from topicforge.streaming import token_log
 
@@ -158,3 +159,9 @@ def current_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """(review_id, loaded_at, topic_mix): the latest mixture of every current review."""
     changes = spark.read.schema(SCORE_SCHEMA + ", batch_id bigint").parquet(f"{table_dir}/changes").drop("batch_id")
     return latest_versions(changes).where(~F.col("deleted")).select("review_id", "loaded_at", "topic_mix")
+
+
+
+# Reference SQL (DuckDB): once every delivery has been read, the streams equal the batch jobs.
+STREAM_CLEAN_REVIEWS_SQL = CURRENT_TOKENS_SQL
+STREAM_TERM_COUNTS_SQL = DOCUMENT_FREQUENCY_SQL
