@@ -1,0 +1,169 @@
+"""EM topic-model iterations as DataFrame jobs, with a per-iteration likelihood and resumable state.
+
+Spark ML's EM optimiser exposes neither its likelihood after each iteration
+nor a way to continue from a checkpoint.  This module runs the same MAP-EM
+update (Asuncion et al., 2009, as used by Spark's EM optimiser) as plain
+Spark jobs so both become available:
+
+* state is one k-vector of expected counts per document and per term;
+* each iteration joins the (doc, term, count) edges with both states,
+  computes every edge's topic responsibilities
+  ``gamma_k ~ (N_wk + eta - 1)(N_kd + alpha - 1) / (N_k + W (eta - 1))`` and
+  sums ``count x gamma`` per document and per term with ``Summarizer`` (a
+  partially aggregated vector sum, so a term present in a third of all
+  documents is pre-combined in every task);
+* the training log-likelihood of the state after each iteration is
+  ``sum count x log(phi_w . theta_d)`` with smoothed, normalised counts;
+* every ``checkpoint_interval`` iterations the state is written to the
+  shared checkpoint folder, and a run restarted with the same folder resumes
+  from the last complete checkpoint and reproduces the same values.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+
+TRACE_SCHEMA = "iteration int, log_likelihood double"
+
+
+def _uniform(seed: int, doc: Column, term: Column, k: int) -> Column:
+    """k deterministic pseudo-random numbers in (0, 1] per edge, independent of partitioning."""
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(k - 1)),
+        lambda i: (F.pmod(F.xxhash64(F.lit(seed), doc, term, i), F.lit(1 << 30)) + 1) / float(1 << 30),
+    )
+
+
+def _scale(arr: Column, factor: Column) -> Column:
+    return F.transform(arr, lambda x: x * factor)
+
+
+def _normalised(arr: Column) -> Column:
+    """``arr`` divided by its sum.
+
+    The sum is passed in as an array argument rather than referenced inside
+    the lambda, where Spark would evaluate it again for every element.
+    """
+    total = F.aggregate(arr, F.lit(0.0), lambda a, x: a + x)
+    return F.zip_with(arr, F.array_repeat(total, F.size(arr)), lambda x, t: x / t)
+
+
+def _sum_by(df: DataFrame, key: str, col: str) -> DataFrame:
+    summed = df.groupBy(key).agg(Summarizer.sum(array_to_vector(F.col(col))).alias("_s"))
+    return summed.select(key, vector_to_array("_s").alias("nk"))
+
+
+def _totals(term_state: DataFrame) -> list[float]:
+    row = term_state.agg(Summarizer.sum(array_to_vector(F.col("nk"))).alias("t")).first()
+    return [float(x) for x in row["t"]]
+
+
+def _responsibilities(doc_nk: Column, term_nk: Column, totals: list[float], w: int, alpha: float, eta: float) -> Column:
+    denom = F.array(*[F.lit(t + w * (eta - 1.0)) for t in totals])
+    raw = F.zip_with(
+        F.zip_with(term_nk, doc_nk, lambda a, b: (a + (eta - 1.0)) * (b + (alpha - 1.0))),
+        denom,
+        lambda x, d: x / d,
+    )
+    return _normalised(raw)
+
+
+def _log_likelihood(joined: DataFrame, totals: list[float], w: int, alpha: float, eta: float) -> float:
+    smoothed_totals = F.array(*[F.lit(t + w * (eta - 1.0)) for t in totals])
+    phi = F.zip_with(F.transform("term_nk", lambda x: x + (eta - 1.0)), smoothed_totals, lambda a, b: a / b)
+    theta = _normalised(F.transform("doc_nk", lambda x: x + (alpha - 1.0)))
+    dot = F.aggregate(F.zip_with(phi, theta, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
+    return float(joined.agg(F.sum(F.col("cnt") * F.log(dot))).first()[0])
+
+
+def edges_from_vectors(vectors: DataFrame, key: str = "doc_idx") -> DataFrame:
+    """(doc, term, cnt) edges of count vectors; zero counts and empty documents give no edge."""
+    pairs = vectors.select(F.col(key).alias("doc"), F.inline(F.arrays_zip(F.col("term_ids").alias("term"), F.col("counts").alias("cnt"))))
+    return pairs.where(F.col("cnt") > 0).select("doc", "term", F.col("cnt").cast("double").alias("cnt"))
+
+
+def _read_checkpoint(spark: SparkSession, state_dir: str):
+    try:
+        done = spark.read.parquet(f"{state_dir}/complete").agg(F.max("iteration")).first()[0]
+    except AnalysisException:
+        return None
+    if done is None:
+        return None
+    doc_state = spark.read.parquet(f"{state_dir}/iter={done}/docs")
+    term_state = spark.read.parquet(f"{state_dir}/iter={done}/terms")
+    trace = spark.read.parquet(f"{state_dir}/iter={done}/trace")
+    return int(done), doc_state, term_state, [(r["iteration"], r["log_likelihood"]) for r in trace.collect()]
+
+
+def _write_checkpoint(spark: SparkSession, state_dir: str, iteration: int, doc_state, term_state, trace) -> None:
+    doc_state.write.mode("overwrite").parquet(f"{state_dir}/iter={iteration}/docs")
+    term_state.write.mode("overwrite").parquet(f"{state_dir}/iter={iteration}/terms")
+    spark.createDataFrame(trace, TRACE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/iter={iteration}/trace")
+    # Written last: a checkpoint counts only once all of its parts exist.
+    spark.createDataFrame([(iteration,)], "iteration int").write.mode("append").parquet(f"{state_dir}/complete")
+
+
+def em_likelihood_trace(
+    edges: DataFrame,
+    vocab_size: int,
+    k: int,
+    max_iter: int,
+    seed: int,
+    state_dir: str,
+    checkpoint_interval: int = 10,
+    alpha: float | None = None,
+    eta: float = 1.1,
+    stop_after: int | None = None,
+) -> DataFrame:
+    """Run (or resume) EM for ``max_iter`` iterations; return (iteration, log_likelihood).
+
+    ``alpha`` defaults to 50 / k + 1 and ``eta`` to 1.1, the EM defaults.
+    ``stop_after`` ends the run early after that iteration (used to show that
+    a stopped run resumes exactly).
+    """
+    spark = edges.sparkSession
+    alpha = 50.0 / k + 1.0 if alpha is None else alpha
+    edges = edges.select("doc", "term", "cnt")
+    resumed = _read_checkpoint(spark, state_dir)
+    if resumed is None:
+        start = 0
+        first = edges.select("doc", "term", _scale(_normalised(_uniform(seed, F.col("doc"), F.col("term"), k)), F.col("cnt")).alias("g"))
+        first = first.persist(StorageLevel.MEMORY_AND_DISK)
+        doc_state = _sum_by(first.withColumnRenamed("doc", "key"), "key", "g").checkpoint(eager=True)
+        term_state = _sum_by(first.withColumnRenamed("term", "key"), "key", "g").checkpoint(eager=True)
+        first.unpersist()
+        trace: list[tuple[int, float]] = []
+    else:
+        start, doc_state, term_state, trace = resumed
+    totals = _totals(term_state)
+    last = max_iter if stop_after is None else min(stop_after, max_iter)
+
+    def joined_with(doc_state: DataFrame, term_state: DataFrame) -> DataFrame:
+        return edges.join(doc_state.select(F.col("key").alias("doc"), F.col("nk").alias("doc_nk")), "doc").join(
+            term_state.select(F.col("key").alias("term"), F.col("nk").alias("term_nk")), "term"
+        )
+
+    # Each pass joins the edges with the current state once: the join gives
+    # the likelihood of that state (the previous iteration's result) and the
+    # responsibilities for the next update.
+    for iteration in range(start + 1, last + 2):
+        joined = joined_with(doc_state, term_state).persist(StorageLevel.MEMORY_AND_DISK)
+        if iteration > start + 1:
+            trace.append((iteration - 1, _log_likelihood(joined, totals, vocab_size, alpha, eta)))
+            if (iteration - 1) % checkpoint_interval == 0 or iteration - 1 == max_iter:
+                _write_checkpoint(spark, state_dir, iteration - 1, doc_state, term_state, trace)
+        if iteration > last:
+            joined.unpersist()
+            break
+        gamma = _responsibilities(F.col("doc_nk"), F.col("term_nk"), totals, vocab_size, alpha, eta)
+        scaled = joined.select("doc", "term", _scale(gamma, F.col("cnt")).alias("g"))
+        doc_state = _sum_by(scaled.withColumnRenamed("doc", "key"), "key", "g").checkpoint(eager=True)
+        term_state = _sum_by(scaled.withColumnRenamed("term", "key"), "key", "g").checkpoint(eager=True)
+        joined.unpersist()
+        totals = _totals(term_state)
+    return spark.createDataFrame(trace, TRACE_SCHEMA)

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicforge.operators import topics
+from topicforge.operators import em_trace, topics
 from topicforge.operators.reports import topic_report_lines as report_lines_op
 from topicforge.operators.topics import TopicModel
 from topicforge.operators.vectorize import with_vector
@@ -91,7 +91,9 @@ def training_mixtures(spark: SparkSession, path: str) -> DataFrame:
     counts = spark.read.parquet(f"{path}/model/oldModel/data/topicCounts").where(F.col("id") >= 0)
     weights = counts.select(F.col("id").alias("lda_id"), vector_to_array("topicWeights").alias("w"))
     total = F.aggregate("w", F.lit(0.0), lambda a, x: a + x)
-    normalised = weights.select("lda_id", F.transform("w", lambda x: x / total).alias("mix"))
+    normalised = weights.select(
+        "lda_id", F.zip_with("w", F.array_repeat(total, F.size("w")), lambda x, t: x / t).alias("mix")
+    )
     ids = spark.read.parquet(f"{path}/document_ids")
     zeros = F.array_repeat(F.lit(0.0), k)
     return ids.join(normalised, "lda_id", "left").select("doc_idx", F.coalesce("mix", zeros).alias("topic_mix"))
@@ -200,3 +202,24 @@ def fit_online_minibatch(spark: SparkSession, folder: str, k: int = EM_TOPICS, m
     train = topics.fit_input(vectors.where(F.col("split") == "train"), "doc_idx", size)
     model = topics.fit_online(train, size, k, max_iter, EM_SEED, subsampling_rate=2.0 / max_iter)
     return topics.topic_term_table(model, spark).select("topic", "term_id", "prob")
+
+
+def em_likelihood_trace(
+    spark: SparkSession,
+    folder: str,
+    k: int = EM_TOPICS,
+    max_iter: int = EM_ITERATIONS,
+    state_dir: str | None = None,
+    stop_after: int | None = None,
+) -> DataFrame:
+    """(iteration, log_likelihood) of the 50-iteration EM fit on the train vectors.
+
+    State is checkpointed every 10 iterations below ``state_dir``; calling
+    again with the same folder resumes from the last checkpoint.
+    """
+    _, vectors, size = strict_vectors(spark, folder)
+    edges = materialize(em_trace.edges_from_vectors(vectors.where(F.col("split") == "train")))
+    target = state_dir or new_work_dir(spark, "em-trace")
+    return em_trace.em_likelihood_trace(
+        edges, size, k, max_iter, EM_SEED, target, CHECKPOINT_INTERVAL, stop_after=stop_after
+    )
