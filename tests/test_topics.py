@@ -166,3 +166,26 @@ def test_em_trace_resumes_exactly(spark, scratch):
     for a, b in zip(full, resumed):
         assert a["log_likelihood"] == pytest.approx(b["log_likelihood"], rel=1e-9)
     assert all(r["log_likelihood"] < 0 and math.isfinite(r["log_likelihood"]) for r in full)
+
+
+def test_umass_coherence_matches_brute_force(spark):
+    from topicforge.operators.topics import umass_coherence
+
+    docs = [["apple", "pear", "apple"], ["apple", "plum"], ["bolt", "gear"], ["gear", "bolt", "lever"], [], ["pear", "plum", "apple"]]
+    tokens = spark.createDataFrame(list(enumerate(docs)), "review_id long, tokens array<string>")
+    vocab = spark.createDataFrame(list(enumerate(VOCAB)), "term_id int, term string")
+    ranked = {0: ["apple", "pear", "plum"], 1: ["gear", "bolt", "lever"]}
+    top = spark.createDataFrame(
+        [(t, r, VOCAB.index(w), 1.0) for t, ws in ranked.items() for r, w in enumerate(ws)],
+        "topic int, rank int, term_id int, weight double",
+    )
+    got = {r["topic"]: (r["n_terms"], r["coherence"]) for r in umass_coherence(top, tokens, "tokens", vocab).collect()}
+    sets = [set(d) for d in docs]
+    for t, ws in ranked.items():
+        want = 0.0
+        for m in range(1, len(ws)):
+            for l in range(m):
+                both = sum(1 for s in sets if ws[m] in s and ws[l] in s)
+                want += math.log((both + 1) / sum(1 for s in sets if ws[l] in s))
+        assert got[t][0] == 3
+        assert got[t][1] == pytest.approx(want, rel=1e-12)

@@ -58,7 +58,7 @@ def test_count_and_thresholded_vectors_both_paths(docs):
     assert _vectors(count_vectors(docs, "doc_id", "tokens", vocab, max_broadcast=1)) == full
 
 
-def test_hash_buckets_match_the_reference_vectoriser(spark):
+def test_hash_buckets_are_murmur3_seed_42_mod_200000(spark):
     words = spark.createDataFrame([(0, ["pear", "apple", "banana", "battery", "apple"])], "doc_id long, tokens array<string>")
     got = {(r["bucket"], r["tf"]) for r in hashed_term_counts(words, "doc_id", "tokens").collect()}
     assert got == {(114659, 1), (115231, 2), (125683, 1), (42404, 1)}

@@ -17,8 +17,10 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.clustering import LDA, DistributedLDAModel, LocalLDAModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -239,3 +241,37 @@ class TopicModel:
         if int(model.vocabSize()) != int(meta["vocab_size"]):
             raise ValueError("saved model and its settings disagree on the vocabulary size")
         return TopicModel(model, vocab, meta)
+
+
+def umass_coherence(top: DataFrame, tokens: DataFrame, tokens_col: str, vocab: DataFrame) -> DataFrame:
+    """(topic, n_terms, coherence): UMass coherence of each topic's top terms over ``tokens``.
+
+    coherence = sum over rank pairs l < m of ln((D(w_m, w_l) + 1) / D(w_l)), with D the
+    number of documents containing the words.  The top terms (k x n rows) are collected;
+    every document becomes one presence vector over the distinct top words and one
+    vector of pair hits, and both are summed with ``Summarizer`` in a single
+    aggregation, so no per-document pairs are emitted or shuffled.
+    """
+    spark = top.sparkSession
+    rows = top.join(vocab.select("term_id", "term"), "term_id").select("topic", "rank", "term").collect()
+    words = sorted({r["term"] for r in rows})
+    index = {w: i for i, w in enumerate(words)}
+    ranked: dict[int, list[int]] = {}
+    for r in sorted(rows, key=lambda r: (r["topic"], r["rank"])):
+        ranked.setdefault(r["topic"], []).append(index[r["term"]])
+    pairs = [(t, m, l) for t, ids in ranked.items() for m in range(1, len(ids)) for l in range(m)]
+    present = F.array_distinct(F.filter(tokens_col, lambda t: t.isin(words)))
+    ids = F.transform(present, lambda t: F.element_at(F.create_map(*[x for w in words for x in (F.lit(w), F.lit(index[w]))]), t))
+    single = F.transform(F.sequence(F.lit(0), F.lit(max(len(words) - 1, 0))), lambda i: F.array_contains("_ids", i).cast("double"))
+    pair_ids = F.array(*[F.array(F.lit(ranked[t][m]), F.lit(ranked[t][l])) for t, m, l in pairs])
+    both = F.transform(pair_ids, lambda p: (F.array_contains("_ids", p[0]) & F.array_contains("_ids", p[1])).cast("double"))
+    docs = tokens.select(ids.alias("_ids")).select(F.concat(single, both).alias("_hits"))
+    sums = docs.agg(Summarizer.sum(array_to_vector("_hits")).alias("s")).first()["s"]
+    doc_freq = sums[: len(words)]
+    co = sums[len(words):]
+    scores: dict[int, float] = {t: 0.0 for t in ranked}
+    for (t, m, l), d_ml in zip(pairs, co):
+        scores[t] += float(np.log((d_ml + 1.0) / doc_freq[ranked[t][l]]))
+    return spark.createDataFrame(
+        [(int(t), len(ranked[t]), scores[t]) for t in sorted(ranked)], "topic int, n_terms int, coherence double"
+    )

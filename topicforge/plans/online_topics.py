@@ -28,6 +28,7 @@ from topicforge.plans import tables
 from topicforge.plans.reviews import (
     cleaned_token_table,
     current_texts,
+    lenient_tokens,
     pruned_vocabulary_from,
     thresholded_vectors_from,
 )
@@ -130,8 +131,9 @@ def train_online(spark: SparkSession, token_table: str, model_dir: str, k: int =
 
 
 def clean_and_store(spark: SparkSession, folder: str) -> str:
+    """Clean the current reviews and write the token table (written once, read by later stages)."""
     path = new_work_dir(spark, "token-table")
-    write_token_table(cleaned_token_table(spark, folder), path)
+    write_token_table(lenient_tokens(spark, folder), path)
     return path
 
 
@@ -285,6 +287,13 @@ def append_topics_json(spark: SparkSession, folder: str, results_dir: str | None
     return spark.read.schema("topic int, terms array<string>, term_ids array<int>, weights array<double>").json(target)
 
 
+def topic_coherence(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """UMass coherence of each topic's n heaviest words over the cleaned reviews."""
+    run = run_for(spark, folder)
+    top = topics.top_terms(topics.topic_term_table(run.model, spark), n)
+    return topics.umass_coherence(top, run.tokens, "tokens", run.vocab)
+
+
 def _stop_filter_sql(column: str, basic_free_blocked: list[str]) -> str:
     """SQL text of the lenient normalisation and stop filter, for a SQLTransformer stage.
 
