@@ -14,7 +14,6 @@ from topicforge.functions.text import (
     drop_terms,
     filter_stop_tokens,
     is_short_or_numeric,
-    normalize_tokens as normalize_expr,
     split_words,
     tokenize,
 )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicforge.functions.text import WHITESPACE, WHITESPACE_RUN
+from topicforge.functions.text import WHITESPACE_RUN
 from topicforge.runtime import materialize, number_rows, spread
 
 # A decimal number as written in vector files: optional sign, digits with an
