@@ -81,3 +81,9 @@ def test_number_rows_is_gap_free_and_partition_independent(spark, parts):
     out = number_rows(df, [F.col("k")], "idx").orderBy("idx").collect()
     assert [r["idx"] for r in out] == list(range(500))
     assert [r["k"] for r in out] == sorted(r["k"] for r in out)
+
+
+def test_empty_vocabulary_gives_empty_vectors(docs):
+    vocab = pruned_vocabulary(document_frequency(docs), min_df=100)
+    assert vocab.count() == 0
+    assert _vectors(count_vectors(docs, "doc_id", "tokens", vocab)) == {i: [] for i in range(5)}

@@ -18,8 +18,9 @@ from topicforge.runtime import TooLargeError, collect_bounded
 # Upper bound on the stop lexicon kept on the driver (words plus stems).
 MAX_LEXICON_TERMS = 200_000
 # Upper bound on the corpus terms blocked through their stem that are kept on
-# the driver; beyond it the exact join-based filter is used.
-MAX_BLOCKED_TERMS = 500_000
+# the driver and inlined in the plan as a hash set; beyond it the exact
+# join-based filter is used.
+MAX_BLOCKED_TERMS = 100_000
 
 
 def stop_words(stop_terms: DataFrame, list_name: str) -> DataFrame:

@@ -42,7 +42,9 @@ def _memory_bytes(text: str) -> int:
 
 
 def check_topic_matrix_fits(spark: SparkSession, vocab_size: int, k: int) -> None:
-    """Fail before fitting when the dense topic matrix would not fit the driver."""
+    """Fail before fitting when there is no vocabulary or the dense topic matrix would not fit the driver."""
+    if vocab_size <= 0:
+        raise ValueError("the vocabulary is empty; there is nothing to fit a topic model on")
     conf = spark.sparkContext.getConf().get("spark.driver.memory", None)
     budget = (_memory_bytes(conf) if conf else _DEFAULT_DRIVER_BYTES) * DRIVER_MATRIX_SHARE
     needed = 8 * 4 * vocab_size * k

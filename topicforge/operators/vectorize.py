@@ -49,6 +49,8 @@ def count_vectors(
     vocabulary itself is unchanged).  Other columns of ``docs`` are kept.
     """
     terms = vocabulary_terms(vocab, max_broadcast)
+    if terms == []:
+        return docs.withColumn("term_ids", F.array().cast("array<int>")).withColumn("counts", F.array().cast("array<bigint>"))
     if terms is not None:
         model = vectorizer(terms, "_toks", float(min_tf), "_vec")
         safe = docs.withColumn("_toks", F.coalesce(F.col(tokens_col), F.array().cast("array<string>")))
