@@ -101,8 +101,12 @@ def _read_checkpoint(spark: SparkSession, state_dir: str):
 
 
 def _write_checkpoint(spark: SparkSession, state_dir: str, iteration: int, doc_state, term_state, trace) -> None:
-    doc_state.write.mode("overwrite").parquet(f"{state_dir}/iter={iteration}/docs")
-    term_state.write.mode("overwrite").parquet(f"{state_dir}/iter={iteration}/terms")
+    """Record a complete checkpoint; the state tables of ``iteration`` are written first if missing."""
+    try:
+        spark.read.parquet(f"{state_dir}/iter={iteration}/terms")
+    except AnalysisException:
+        doc_state.write.mode("overwrite").parquet(f"{state_dir}/iter={iteration}/docs")
+        term_state.write.mode("overwrite").parquet(f"{state_dir}/iter={iteration}/terms")
     spark.createDataFrame(trace, TRACE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/iter={iteration}/trace")
     # Written last: a checkpoint counts only once all of its parts exist.
     spark.createDataFrame([(iteration,)], "iteration int").write.mode("append").parquet(f"{state_dir}/complete")
@@ -150,20 +154,40 @@ def em_likelihood_trace(
 
     # Each pass joins the edges with the current state once: the join gives
     # the likelihood of that state (the previous iteration's result) and the
-    # responsibilities for the next update.
+    # responsibilities for the next update.  States between checkpoints are
+    # kept on executors; every checkpoint_interval iterations they are written
+    # to state_dir and read back, which also cuts the lineage, so a lost
+    # executor recomputes at most checkpoint_interval iterations.
+    kept: list[DataFrame] = []
     for iteration in range(start + 1, last + 2):
         joined = joined_with(doc_state, term_state).persist(StorageLevel.MEMORY_AND_DISK)
+        done = iteration - 1
         if iteration > start + 1:
-            trace.append((iteration - 1, _log_likelihood(joined, totals, vocab_size, alpha, eta)))
-            if (iteration - 1) % checkpoint_interval == 0 or iteration - 1 == max_iter:
-                _write_checkpoint(spark, state_dir, iteration - 1, doc_state, term_state, trace)
+            trace.append((done, _log_likelihood(joined, totals, vocab_size, alpha, eta)))
+            if done % checkpoint_interval == 0 or done == max_iter:
+                _write_checkpoint(spark, state_dir, done, doc_state, term_state, trace)
         if iteration > last:
             joined.unpersist()
             break
         gamma = _responsibilities(F.col("doc_nk"), F.col("term_nk"), totals, vocab_size, alpha, eta)
         scaled = joined.select("doc", "term", _scale(gamma, F.col("cnt")).alias("g"))
-        doc_state = _sum_by(scaled.withColumnRenamed("doc", "key"), "key", "g").checkpoint(eager=True)
-        term_state = _sum_by(scaled.withColumnRenamed("term", "key"), "key", "g").checkpoint(eager=True)
+        new_docs = _sum_by(scaled.withColumnRenamed("doc", "key"), "key", "g").persist(StorageLevel.MEMORY_AND_DISK)
+        new_terms = _sum_by(scaled.withColumnRenamed("term", "key"), "key", "g").persist(StorageLevel.MEMORY_AND_DISK)
+        new_docs.count()
+        totals = _totals(new_terms)
         joined.unpersist()
-        totals = _totals(term_state)
+        if iteration % checkpoint_interval == 0:
+            # Cut the lineage: continue from the state as written to shared storage.
+            new_docs.write.mode("overwrite").parquet(f"{state_dir}/iter={iteration}/docs")
+            new_terms.write.mode("overwrite").parquet(f"{state_dir}/iter={iteration}/terms")
+            for frame in kept + [new_docs, new_terms]:
+                frame.unpersist()
+            kept = []
+            new_docs = spark.read.parquet(f"{state_dir}/iter={iteration}/docs")
+            new_terms = spark.read.parquet(f"{state_dir}/iter={iteration}/terms")
+        else:
+            kept += [new_docs, new_terms]
+        doc_state, term_state = new_docs, new_terms
+    for frame in kept:
+        frame.unpersist()
     return spark.createDataFrame(trace, TRACE_SCHEMA)
