@@ -74,6 +74,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    The way to compute a table once and use it several times: later readers
+    prune columns and push filters into the copy, and a lost executor costs
+    only the tasks that it was running.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def number_rows(df: DataFrame, order_by: list[Column], out_col: str, start: int = 0) -> DataFrame:
     """Give rows gap-free consecutive numbers in ``order_by`` order, in parallel.
 
