@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from topicforge.llm.exact_dedup import without_duplicates
+from topicforge.llm.ngram_join import without_near_duplicates
 from topicforge.llm.packing import pack_documents
 from topicforge.llm.queries import END_ID, WORD_BPE, fold
 from topicforge.llm.repetition import without_repetitive
@@ -36,6 +37,11 @@ def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return without_duplicates(docs)
 
 
+def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    return without_near_duplicates(docs, words=5, percent=80)
+
+
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 4096."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], WORD_BPE), END_ID)
@@ -45,6 +51,7 @@ STAGES = [
     ("toxicity", toxicity),
     ("repetition", repetition),
     ("exact copies", exact_copies),
+    ("near copies", near_copies),
     ("packing", packing),
 ]
 

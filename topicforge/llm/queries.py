@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from topicforge.llm.boilerplate import without_boilerplate
 from topicforge.llm.byte_bpe import decode_documents, encode_documents
 from topicforge.llm.exact_dedup import exact_duplicates
+from topicforge.llm.ngram_join import near_duplicates
 from topicforge.llm.packing import pack_documents
 from topicforge.llm.quality import quality_scores
 from topicforge.llm.repetition import repetition_verdict
@@ -48,6 +49,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by nine tenths of their three-word shingles."""
+    return near_duplicates(_table(spark, folder, "documents"), words=3, percent=90)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every tokenised document lies in sequences of 4096 tokens."""
     return pack_documents(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], WORD_BPE), END_ID)
