@@ -10,7 +10,7 @@ get longer prefixes and must share correspondingly more with a candidate.
 * Documents with equal sets are one class, and only its first document is joined.
 * 512 parity bits of each set bound the difference of two sets from below, which
   settles most candidates without the sets.  The rest is compared in full.
-* In a long list of documents that share an n-gram, all are first compared with
+* Of three or more documents that share an n-gram, all are first compared with
   one of them.  Documents linked to the same one need no comparison.
 * Very long lists are cut into blocks, and each two blocks meet in a group.
 """
@@ -33,7 +33,7 @@ from topicforge.runtime import store
 SLOT_BITS = 20
 CHUNKS = 256
 PARITY_BITS = 512
-LONG_LIST = 32
+LONG_LIST = 3
 BLOCK = 4096
 
 
@@ -165,7 +165,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _candidates(batches: Iterator[pa.RecordBatch], percent: int, first: bool) -> Iterator[pa.RecordBatch]:
     """Pairs of documents that share a key, and that sizes and parity bits do not tell apart.
 
-    ``first``: only pairs with the most central document of each long list.
+    ``first``: only pairs with the most central document of each list of LONG_LIST or more.
     Otherwise: all pairs but those linked to the same such document.
     """
     for table in _whole_groups(batches):
@@ -186,10 +186,14 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int, first: bool) ->
 
         if first:
             starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-            ends = np.append(starts[1:], len(key))
-            for a, b in zip(starts.tolist(), ends.tolist(), strict=True):
-                if b - a >= LONG_LIST:
-                    test(np.full(b - a, a + int(np.argmax(cost[a:b]))), np.arange(a, b))
+            sizes = np.diff(np.append(starts, len(key)))
+            # The document with the most common prefix has the fewest n-grams of its own; of equals, the smallest id.
+            top = cost == np.repeat(np.maximum.reduceat(cost, starts), sizes)
+            smallest = np.minimum.reduceat(np.where(top, doc, np.iinfo(np.int64).max), starts)
+            centre = top & (doc == np.repeat(smallest, sizes))
+            at = np.repeat(np.maximum.reduceat(np.where(centre, np.arange(len(key)), 0), starts), sizes)
+            long = np.flatnonzero(np.repeat(sizes >= LONG_LIST, sizes))
+            test(at[long], long)
         else:
             i, step = np.arange(len(key) - 1), 1
             while len(i):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from topicforge.llm.boilerplate import without_boilerplate
 from topicforge.llm.byte_bpe import decode_documents, encode_documents
 from topicforge.llm.exact_dedup import exact_duplicates
+from topicforge.llm.katz import fit_katz, katz_scores
 from topicforge.llm.ngram_join import near_duplicates
 from topicforge.llm.packing import pack_documents
 from topicforge.llm.quality import quality_scores
@@ -35,6 +36,17 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of nine folds in ten; fold 0 is held out."""
+    docs = _table(spark, folder, "documents")
+    model = fit_katz(docs.where(fold(10) != 0))
+    scores = katz_scores(docs, model)
+    return scores.select(
+        "doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score",
+    )
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of two folds in three; fold 1 is held out."""
     labels = _table(spark, folder, "labels").where(fold(3) != 1)
