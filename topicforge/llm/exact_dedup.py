@@ -2,8 +2,9 @@
 
 Range partitioning by sampled splitters brings equal texts next to each other;
 each task then compares neighbours in full and labels every run of equal texts.
-The splitters are drawn from (text, doc_id), so the copies of one very common
-text are spread over as many partitions as their number asks for.  Runs that
+Splitters are texts' first bytes and hashes, which keeps the sample on the
+driver small, and doc_ids, which spreads the copies of one very common text over
+as many partitions as their number asks for.  Runs that
 touch a partition's edge are joined afterwards from one summary per edge.
 """
 
@@ -121,7 +122,8 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
         raise ValueError("keep is 'smallest' or 'largest'")
     largest, spark = keep == "largest", docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = documents(docs).repartitionByRange(parts, "text", "doc_id").sortWithinPartitions("text")
+    keyed = documents(docs).withColumns({"head": F.substring("text", 1, 32), "hash": F.xxhash64("text")})
+    ordered = keyed.repartitionByRange(parts, "head", "hash", "doc_id").sortWithinPartitions("head", "hash", "text")
     runs = store(ordered.mapInArrow(lambda batches: _label_runs(batches, largest), RUNS), "content-runs")
     edges = (
         runs.where("edge > 0")
