@@ -32,13 +32,13 @@ def _sampled(share: Column, seed: int) -> Column:
 def _quantiles(sample: list[tuple[int, int, float]], width: float) -> list[tuple[int, int]]:
     """Boundaries (key, doc_id) after every ``width`` of the sample's weight.
 
-    They fall between keys, so that equal texts stay in one range, unless the
-    sample has a single key.
+    They fall between keys, so that equal texts stay in one range, except
+    inside a key that is wider than that itself.
     """
-    single, out, total = len({key for key, _, _ in sample}) == 1, [], 0.0
+    out, total = [], 0.0
     for key, doc_id, weight in sorted(sample):
         if int((total + weight) / width) > int(total / width):
-            out.append((key, doc_id if single else LEAST))
+            out.append((key, doc_id if out and out[-1][0] == key else LEAST))
         total += weight
     return out
 
