@@ -8,8 +8,8 @@ get longer prefixes and must share correspondingly more with a candidate.
 * How common an n-gram is comes from a table of fixed size that counts all
   n-grams of the corpus by hash.  It orders every prefix in the same way.
 * Documents with equal sets are one class, and only its first document is joined.
-* 512 parity bits of each set bound the difference of two sets from below, which
-  settles most candidates without the sets.  The rest is compared in full.
+* Parity bits of each set, 512 or more, bound the difference of two sets from
+  below, which settles most candidates without the sets.  The rest is compared in full.
 * Of three or more documents that share an n-gram, all are first compared with
   one of them.  Documents linked to the same one need no comparison.
 * Very long lists are cut into blocks, and each two blocks meet in a group.
@@ -92,9 +92,21 @@ def ngram_counts(docs: DataFrame, words: int) -> np.ndarray:
 
 
 PROFILE = (
-    "doc_id long, n long, class binary, level int, cost double, parity binary, keys array<long>, sides array<int>"
+    "doc_id long, n long, class binary, level int, cost double, parity binary, fine binary, keys array<long>, sides array<int>"
 )
-PROFILE_TYPES = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.float64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+PROFILE_TYPES = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.float64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+
+
+def _folded(parity: np.ndarray, size: int) -> np.ndarray:
+    """The same parity bits in ``size`` bytes."""
+    return np.bitwise_xor.reduce(parity.reshape(-1, size), axis=0)
+
+
+def _fine_difference(x: bytes, y: bytes) -> int:
+    """How far two sets differ at least, by the parity bits that both have."""
+    size = min(len(x), len(y))
+    both = (_folded(np.frombuffer(p, np.uint8), size) for p in (x, y)) if size else ()
+    return int(np.bitwise_count(np.bitwise_xor(*both)).sum()) if size else 0
 
 
 def _prefix(doc_id: int, grams: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple:
@@ -105,7 +117,7 @@ def _prefix(doc_id: int, grams: np.ndarray, counts: np.ndarray, usual: float, pe
     """
     n = len(grams)
     if not n:
-        return doc_id, 0, None, 0, 0.0, b"", [], []
+        return doc_id, 0, None, 0, 0.0, b"", b"", [], []
     found = counts[_slots(grams)]
     shortest = n - -(-percent * n // 100) + 1
     order = np.lexsort((grams, found))
@@ -121,8 +133,11 @@ def _prefix(doc_id: int, grams: np.ndarray, counts: np.ndarray, usual: float, pe
         paired = mixed(keys[i] + low * MIX[1] + high * MIX[2] + np.uint64(1))
         keys, sides = np.append(keys, paired), np.append(sides, np.where(every == own, 2, own > every))
     single = np.append(blocks == 1, np.ones(len(keys) - length, dtype=bool))
-    parity = np.packbits(np.bincount((grams & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1)
-    return doc_id, n, xxh3_128_digest(grams.tobytes()), level, cost, parity.tobytes(), keys[single].view(np.int64), sides[single]
+    # The more n-grams may differ, the more bits it takes to tell sets apart.
+    bits = PARITY_BITS << max(0, int(np.ceil(np.log2(6 * n * (100 - percent) / (100 + percent) / PARITY_BITS + 1e-9))))
+    fine = np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1)
+    parity = _folded(fine, PARITY_BITS // 8).tobytes()
+    return doc_id, n, xxh3_128_digest(grams.tobytes()), level, cost, parity, fine.tobytes() if bits > PARITY_BITS else b"", keys[single].view(np.int64), sides[single]
 
 
 def profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -173,7 +188,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int, first: bool) ->
             table.column(c).to_numpy() for c in ("key", "doc_id", "n", "side", "level", "hub", "cost")
         )
         parity = np.frombuffer(b"".join(table.column("parity").to_pylist()), np.uint64).reshape(len(key), -1)
-        found = []
+        fine, found = table.column("fine").to_pylist(), []
 
         def test(i: np.ndarray, j: np.ndarray) -> None:
             small, large = np.minimum(n[i], n[j]), np.maximum(n[i], n[j])
@@ -181,7 +196,9 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int, first: bool) ->
             ok &= first | (hub[i] != hub[j]) | (hub[i] < 0)
             i, j = i[ok], j[ok]
             apart = np.bitwise_count(parity[i] ^ parity[j]).sum(axis=1, dtype=np.int64)
-            near = apart * (100 + percent) <= (n[i] + n[j]) * (100 - percent)
+            most = (n[i] + n[j]) * (100 - percent) / (100 + percent)
+            i, j, most = (x[apart <= most] for x in (i, j, most))
+            near = np.fromiter((_fine_difference(fine[a], fine[b]) for a, b in zip(i.tolist(), j.tolist(), strict=True)), np.int64, len(i)) <= most
             found.append((i[near], j[near]))
 
         if first:
@@ -263,7 +280,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         listed.groupBy(F.col("keys").alias("key")).agg(F.collect_list(F.struct("doc_id", F.col("sides").alias("side"))).alias("docs"))
         .where(F.size("docs") > 1).select("key", F.inline("docs"))
     )
-    about = all_profiles.select("doc_id", "n", "level", "cost", "parity")
+    about = all_profiles.select("doc_id", "n", "level", "cost", "parity", "fine")
     postings = store(shared.join(about, "doc_id"), "ngram-postings")
 
     def candidates(rows: DataFrame, first: bool) -> DataFrame:
