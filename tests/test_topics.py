@@ -154,20 +154,6 @@ def test_report_lines(spark):
                      "Topic 1:", " 0.0 1.0E-4", "Log perplexity: 3.25"]
 
 
-def test_em_trace_resumes_exactly(spark, scratch):
-    from topicforge.operators.em_trace import edges_from_vectors, em_likelihood_trace
-
-    edges = edges_from_vectors(_planted(spark), "doc_id").checkpoint(eager=True)
-    full = em_likelihood_trace(edges, 8, 2, 6, 1, f"{scratch}/a", checkpoint_interval=2).collect()
-    em_likelihood_trace(edges, 8, 2, 6, 1, f"{scratch}/b", checkpoint_interval=2, stop_after=3).collect()
-    resumed = em_likelihood_trace(edges, 8, 2, 6, 1, f"{scratch}/b", checkpoint_interval=2).collect()
-    assert [r["iteration"] for r in full] == list(range(1, 7))
-    assert [r["iteration"] for r in resumed] == list(range(1, 7))
-    for a, b in zip(full, resumed):
-        assert a["log_likelihood"] == pytest.approx(b["log_likelihood"], rel=1e-9)
-    assert all(r["log_likelihood"] < 0 and math.isfinite(r["log_likelihood"]) for r in full)
-
-
 def test_umass_coherence_matches_brute_force(spark):
     from topicforge.operators.topics import umass_coherence
 

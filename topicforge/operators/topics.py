@@ -18,6 +18,8 @@ import json
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.ml.clustering import LDA, DistributedLDAModel, LocalLDAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -136,16 +138,25 @@ def topic_term_table(model, spark: SparkSession) -> DataFrame:
 
     For EM the weights are expected term counts; for the online optimiser
     they are the variational parameters.  The matrix is model-sized and
-    already on the driver; it is handed to Spark as k rows of V weights and
-    exploded there.
+    already on the driver; it is handed to Spark as Arrow columns.
     """
     matrix = model.topicsMatrix().toArray()
-    rows = [(t, [float(x) for x in matrix[:, t]]) for t in range(matrix.shape[1])]
-    per_topic = spark.createDataFrame(rows, "topic int, weights array<double>")
-    exploded = per_topic.select("topic", F.posexplode("weights").alias("term_id", "weight"))
-    total = F.sum("weight").over(Window.partitionBy("topic"))
-    return exploded.select(
-        "topic", F.col("term_id").cast("int").alias("term_id"), "weight", (F.col("weight") / total).alias("prob")
+    terms, k = matrix.shape
+    columns = {
+        "topic": np.repeat(np.arange(k, dtype=np.int32), terms),
+        "term_id": np.tile(np.arange(terms, dtype=np.int32), k),
+        "weight": matrix.ravel(order="F"),
+        "prob": (matrix / matrix.sum(axis=0)).ravel(order="F"),
+    }
+    return spark.createDataFrame(pa.table(columns))
+
+
+def heaviest_terms(model, n: int) -> DataFrame:
+    """(topic, rank, term_id, weight): the model's n heaviest terms per topic, without its whole matrix."""
+    described = model.describeTopics(n).select("topic", F.arrays_zip("termIndices", "termWeights").alias("_t"))
+    by_weight = F.array_sort(F.transform("_t", lambda t: F.struct((-t["termWeights"]).alias("w"), t["termIndices"].alias("i"))))
+    return described.select("topic", F.posexplode(by_weight).alias("rank", "_s")).select(
+        "topic", "rank", F.col("_s.i").alias("term_id"), (-F.col("_s.w")).alias("weight")
     )
 
 
@@ -191,20 +202,26 @@ def infer_mixtures(model, data: DataFrame) -> DataFrame:
     return scored.withColumn("topic_mix", vector_to_array("topicDistribution")).drop("topicDistribution")
 
 
-def likelihood_metrics(model, data: DataFrame, label: str) -> DataFrame:
-    """One row: split, n_docs, n_tokens, log_likelihood (a total) and log_perplexity."""
+def likelihood_metrics(model, data: DataFrame, label: str, may_be_empty: bool = False) -> DataFrame:
+    """One row: split, n_docs, n_tokens, log_likelihood (a total) and log_perplexity.
+
+    Documents without any token have no perplexity: an error, or null metrics
+    if they ``may_be_empty``.
+    """
     stats = data.agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.coalesce(F.sum(F.aggregate("counts", F.lit(0.0), lambda a, c: a + c)), F.lit(0.0)).alias("n_tokens"),
     ).first()
     n_docs, n_tokens = int(stats["n_docs"]), float(stats["n_tokens"])
+    schema = "split string, n_docs bigint, n_tokens bigint, log_likelihood double, log_perplexity double"
+    if n_tokens <= 0 and may_be_empty:
+        return data.sparkSession.createDataFrame([(label, n_docs, 0, None, None)], schema)
     if n_tokens <= 0:
         raise ValueError(f"the '{label}' documents hold no tokens; log-perplexity is undefined")
     ll = float(model.logLikelihood(data))
     spark = data.sparkSession
     return spark.createDataFrame(
-        [(label, n_docs, int(n_tokens), ll, -ll / n_tokens)],
-        "split string, n_docs bigint, n_tokens bigint, log_likelihood double, log_perplexity double",
+        [(label, n_docs, int(n_tokens), ll, -ll / n_tokens)], schema
     )
 
 
@@ -238,7 +255,9 @@ class TopicModel:
         model = loader.load(f"{path}/model")
         try:
             vocab = spark.read.parquet(f"{path}/vocabulary")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             vocab = None
         if int(model.vocabSize()) != int(meta["vocab_size"]):
             raise ValueError("saved model and its settings disagree on the vocabulary size")

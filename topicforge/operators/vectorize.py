@@ -9,12 +9,12 @@ document, which needs no driver memory at all.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.ml.feature import IDF, CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicforge.functions.vectors import sparse_vector, vector_indices, vector_values
-from topicforge.runtime import collect_bounded
 
 # Largest vocabulary shipped to tasks as an in-memory lookup table.
 MAX_BROADCAST_VOCABULARY = 2_000_000
@@ -25,13 +25,23 @@ HASH_BUCKETS = 200_000
 
 def vocabulary_terms(vocab: DataFrame, max_terms: int = MAX_BROADCAST_VOCABULARY) -> list[str] | None:
     """Vocabulary words in term_id order, or None when there are more than ``max_terms``."""
-    rows = collect_bounded(vocab.orderBy("term_id").select("term"), max_terms)
-    return None if rows is None else [r[0] for r in rows]
+    if vocab.count() > max_terms:
+        return None
+    listed = vocab.select("term_id", "term").toPandas()
+    return listed.sort_values("term_id")["term"].tolist()
 
 
 def vectorizer(terms: list[str], tokens_col: str, min_tf: float = 1.0, out_col: str = "features") -> CountVectorizerModel:
-    """A count vectoriser over a fixed, ordered vocabulary."""
-    return CountVectorizerModel.from_vocabulary(terms, inputCol=tokens_col, outputCol=out_col, minTF=min_tf)
+    """A count vectoriser over a fixed, ordered vocabulary.
+
+    The words go to the JVM as one string: ``from_vocabulary`` would make a
+    call for each of them.  Tokens are split at white space, so none holds a
+    line break.
+    """
+    utils = SparkContext._active_spark_context._jvm.org.apache.commons.lang3.StringUtils
+    words = utils.splitPreserveAllTokens("\n".join(terms), "\n")
+    model = CountVectorizerModel._create_from_java_class("org.apache.spark.ml.feature.CountVectorizerModel", words)
+    return model.setInputCol(tokens_col).setOutputCol(out_col).setMinTF(min_tf)
 
 
 def count_vectors(
@@ -41,12 +51,14 @@ def count_vectors(
     vocab: DataFrame,
     min_tf: int = 1,
     max_broadcast: int = MAX_BROADCAST_VOCABULARY,
+    vector_col: str | None = None,
 ) -> DataFrame:
     """(key, term_ids, counts): per-document vocabulary counts, ids ascending.
 
     Unknown terms are ignored; documents without vocabulary terms keep empty
     lists.  Counts below ``min_tf`` within a document are dropped (the
     vocabulary itself is unchanged).  Other columns of ``docs`` are kept.
+    ``vector_col`` names a column for the vectoriser's own vectors, if it was used.
     """
     terms = vocabulary_terms(vocab, max_broadcast)
     if terms == []:
@@ -55,11 +67,10 @@ def count_vectors(
         model = vectorizer(terms, "_toks", float(min_tf), "_vec")
         safe = docs.withColumn("_toks", F.coalesce(F.col(tokens_col), F.array().cast("array<string>")))
         out = model.transform(safe).drop("_toks")
-        return (
-            out.withColumn("term_ids", vector_indices(F.col("_vec")))
-            .withColumn("counts", vector_values(F.col("_vec")).cast("array<bigint>"))
-            .drop("_vec")
+        out = out.withColumn("term_ids", vector_indices(F.col("_vec"))).withColumn(
+            "counts", vector_values(F.col("_vec")).cast("array<bigint>")
         )
+        return out.withColumnRenamed("_vec", vector_col) if vector_col else out.drop("_vec")
     return count_vectors_by_join(docs, key, tokens_col, vocab, min_tf)
 
 
@@ -84,7 +95,9 @@ def count_vectors_by_join(
 
 
 def with_vector(df: DataFrame, size: int, out_col: str = "features") -> DataFrame:
-    """Add an ML sparse vector column built from term_ids and counts."""
+    """Add an ML sparse vector column built from term_ids and counts, unless there is one already."""
+    if out_col in df.columns:
+        return df
     return df.withColumn(out_col, sparse_vector(F.lit(size), F.col("term_ids"), F.col("counts")))
 
 

@@ -1,6 +1,7 @@
 """EM LDA over the strictly cleaned product reviews: fit, report, score, persist.
 
-The train split of the count vectors is laid out once (checkpointed), so the
+The count vectors are stored by split; fits and evaluations read their split
+from there.  The train split is laid out once (checkpointed), so the
 ids Spark gives documents while fitting can be recomputed and joined back to
 ``doc_idx``; the fit checkpoints its graph every few iterations.
 """
@@ -14,13 +15,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicforge.operators import em_trace, topics
+from topicforge.operators import topics
 from topicforge.operators.reports import topic_report_lines as report_lines_op
 from topicforge.operators.topics import TopicModel
 from topicforge.operators.vectorize import with_vector
-from topicforge.plans.products import strict_vectors
+from topicforge.plans.products import strict_documents, strict_vectors, vocabulary_and_vectors
 from topicforge.runtime import materialize, new_work_dir
-from topicforge.sources.stores import write_ordered_lines
+from topicforge.sources.stores import read_split, write_ordered_lines, write_splits
 
 # Parameters of the product topic model.
 EM_TOPICS = 100
@@ -32,7 +33,8 @@ CHECKPOINT_INTERVAL = 10
 
 @dataclass
 class EmRun:
-    vectors: DataFrame
+    splits: str
+    vocab: DataFrame
     train: DataFrame
     size: int
     model: DistributedLDAModel
@@ -47,13 +49,14 @@ def em_run(
     topic_concentration: float | None = None,
 ) -> EmRun:
     topics.check_em_priors(doc_concentration, topic_concentration)
-    _, vectors, size = strict_vectors(spark, folder)
-    vectors = materialize(vectors)
-    train = topics.fit_input(vectors.where(F.col("split") == "train"), "doc_idx", size)
+    vocab, vectors, size = vocabulary_and_vectors(strict_documents(spark, folder))
+    splits = new_work_dir(spark, "splits")
+    write_splits(vectors, splits)
+    train = topics.fit_input(read_split(spark, splits, "train"), "doc_idx", size)
     model = topics.fit_em(
         train, size, k, max_iter, EM_SEED, CHECKPOINT_INTERVAL, doc_concentration, topic_concentration
     )
-    return EmRun(vectors, train, size, model)
+    return EmRun(splits, vocab, train, size, model)
 
 
 def document_ids(train: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def document_ids(train: DataFrame) -> DataFrame:
 
 def ranked_top_terms(model, spark: SparkSession, n: int = TERMS_PER_TOPIC) -> DataFrame:
     """Top terms with topics and ranks numbered from 1, as in the text report."""
-    top = topics.top_terms(topics.topic_term_table(model, spark), n)
+    top = topics.heaviest_terms(model, n)
     return top.select(
         (F.col("topic") + 1).cast("int").alias("topic"), (F.col("rank") + 1).cast("int").alias("rank"), "term_id", "weight"
     )
@@ -75,8 +78,8 @@ def average_likelihood(run: EmRun) -> tuple[int, float]:
 
 
 def save_em(run: EmRun, path: str) -> None:
-    """Save the model with the id mapping of its training documents."""
-    TopicModel(run.model, None, {"seed": EM_SEED, "cleaning": "strict"}).save(path)
+    """Save the model with its vocabulary and the id mapping of its training documents."""
+    TopicModel(run.model, run.vocab.select("term_id", "term"), {"seed": EM_SEED, "cleaning": "strict"}).save(path)
     document_ids(run.train).write.mode("overwrite").parquet(f"{path}/document_ids")
 
 
@@ -105,6 +108,7 @@ def training_mixtures(spark: SparkSession, path: str) -> DataFrame:
 def fit_em_topic_model(spark: SparkSession, folder: str) -> DataFrame:
     """(topic, term_id, weight, prob) of the 100-topic EM fit on the train vectors."""
     run = em_run(spark, folder)
+    save_em(run, new_work_dir(spark, "em-model"))
     return topics.topic_term_table(run.model, spark)
 
 
@@ -123,7 +127,7 @@ def em_scoring_model(spark: SparkSession, folder: str) -> DataFrame:
     """Convert the EM fit to a scoring model and describe it: 5 heaviest terms per topic."""
     run = em_run(spark, folder)
     local = run.model.toLocal()
-    top = topics.top_terms(topics.topic_term_table(local, spark), 5)
+    top = topics.heaviest_terms(local, 5)
     return top.groupBy("topic").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "term_id", "weight"))), lambda s: s["term_id"]).alias("term_ids"),
         F.lit(int(local.vocabSize())).alias("vocab_size"),
@@ -161,8 +165,8 @@ def evaluate_em(spark: SparkSession, run: EmRun, model_dir: str) -> DataFrame:
     loaded = TopicModel.load(spark, model_dir)
     local = loaded.model.toLocal()
     topics.check_width(local, run.size)
-    test = materialize(with_vector(run.vectors.where(F.col("split") == "test"), run.size, "features"))
-    topics.likelihood_metrics(local, test, "test").write.mode("overwrite").json(f"{model_dir}/test_metrics")
+    test = materialize(with_vector(read_split(spark, run.splits, "test"), run.size, "features"))
+    topics.likelihood_metrics(local, test, "test", may_be_empty=True).write.mode("overwrite").json(f"{model_dir}/test_metrics")
     scored = topics.infer_mixtures(local, test)
     return scored.select(
         "doc_idx", F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, c: a + c).alias("n_tokens"), "topic_mix"
@@ -202,24 +206,3 @@ def fit_online_minibatch(spark: SparkSession, folder: str, k: int = EM_TOPICS, m
     train = topics.fit_input(vectors.where(F.col("split") == "train"), "doc_idx", size)
     model = topics.fit_online(train, size, k, max_iter, EM_SEED, subsampling_rate=2.0 / max_iter)
     return topics.topic_term_table(model, spark).select("topic", "term_id", "prob")
-
-
-def em_likelihood_trace(
-    spark: SparkSession,
-    folder: str,
-    k: int = EM_TOPICS,
-    max_iter: int = EM_ITERATIONS,
-    state_dir: str | None = None,
-    stop_after: int | None = None,
-) -> DataFrame:
-    """(iteration, log_likelihood) of the 50-iteration EM fit on the train vectors.
-
-    State is checkpointed every 10 iterations below ``state_dir``; calling
-    again with the same folder resumes from the last checkpoint.
-    """
-    _, vectors, size = strict_vectors(spark, folder)
-    edges = materialize(em_trace.edges_from_vectors(vectors.where(F.col("split") == "train")))
-    target = state_dir or new_work_dir(spark, "em-trace")
-    return em_trace.em_likelihood_trace(
-        edges, size, k, max_iter, EM_SEED, target, CHECKPOINT_INTERVAL, stop_after=stop_after
-    )

@@ -12,15 +12,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, SQLTransformer, StopWordsRemover
+from pyspark import keyword_only
+from pyspark.ml import Pipeline, Transformer
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicforge.functions.text import WHITESPACE
 from topicforge.functions.vectors import vector_indices, vector_values
 from topicforge.operators import topics
-from topicforge.operators.cleaning import StopLists, blocked_term_list, lenient_pre_tokens
+from topicforge.operators.cleaning import StopLists, clean_lenient
 from topicforge.operators.corpus import REVIEW_SEED, hash_split
 from topicforge.operators.topics import TopicModel
 from topicforge.operators.vectorize import count_vectors, with_vector
@@ -54,7 +57,7 @@ class OnlineRun:
 
 def review_vectors(tokens: DataFrame, vocab: DataFrame, seed: int = REVIEW_SEED) -> DataFrame:
     """Thresholded vectors of every review with its split, written once."""
-    vectors = thresholded_vectors_from(tokens, vocab, MIN_TERM_FREQ)
+    vectors = thresholded_vectors_from(tokens, vocab, MIN_TERM_FREQ, "features")
     vectors = vectors.withColumn("split", hash_split(F.col("review_id"), seed)).drop("tokens")
     return materialize(vectors)
 
@@ -93,13 +96,13 @@ def fit_online_topic_model(spark: SparkSession, folder: str) -> DataFrame:
 def top_topic_terms(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The n heaviest terms of each topic, ranked from 0."""
     run = run_for(spark, folder)
-    return topics.top_terms(topics.topic_term_table(run.model, spark), n)
+    return topics.heaviest_terms(run.model, n)
 
 
 def decode_topic_terms(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Top terms with their vocabulary words."""
     run = run_for(spark, folder)
-    return topics.decode_terms(topics.top_terms(topics.topic_term_table(run.model, spark), n), run.vocab)
+    return topics.decode_terms(topics.heaviest_terms(run.model, n), run.vocab)
 
 
 def topic_summary(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -125,8 +128,7 @@ def train_online(spark: SparkSession, token_table: str, model_dir: str, k: int =
     bundle.save(model_dir)
     train = with_vector(run.vectors.where(F.col("split") == "train"), run.size, "features")
     topics.likelihood_metrics(run.model, train, "train").write.mode("overwrite").json(f"{model_dir}/train_metrics")
-    table = topics.topic_term_table(run.model, spark)
-    summary = topics.topic_summary(topics.decode_terms(topics.top_terms(table, 5), run.vocab))
+    summary = topics.topic_summary(topics.decode_terms(topics.heaviest_terms(run.model, 5), run.vocab))
     return bundle, summary
 
 
@@ -153,12 +155,12 @@ def evaluate_online(spark: SparkSession, token_table: str, model_dir: str) -> Da
     bundle = TopicModel.load(spark, model_dir)
     tokens = read_token_table(spark, token_table)
     test = tokens.where(hash_split(F.col("review_id"), int(bundle.settings["seed"])) == "test")
-    vectors = count_vectors(test, "review_id", "tokens", bundle.vocabulary, min_tf=int(bundle.settings["min_term_freq"]))
+    vectors = count_vectors(test, "review_id", "tokens", bundle.vocabulary, min_tf=int(bundle.settings["min_term_freq"]), vector_col="features")
     size = int(bundle.settings["vocab_size"])
     topics.check_width(bundle.model, size)
-    data = materialize(with_vector(vectors.select("review_id", "term_ids", "counts"), size, "features"))
-    topics.likelihood_metrics(bundle.model, data, "test").write.mode("overwrite").json(f"{model_dir}/test_metrics")
-    described = topics.decode_terms(topics.top_terms(topics.topic_term_table(bundle.model, spark), 3), bundle.vocabulary)
+    data = materialize(with_vector(vectors, size, "features").select("review_id", "term_ids", "counts", "features"))
+    topics.likelihood_metrics(bundle.model, data, "test", may_be_empty=True).write.mode("overwrite").json(f"{model_dir}/test_metrics")
+    described = topics.decode_terms(topics.heaviest_terms(bundle.model, 3), bundle.vocabulary)
     topics.topic_summary(described).write.mode("overwrite").json(f"{model_dir}/test_topics")
     scored = topics.infer_mixtures(bundle.model, data)
     return scored.select(
@@ -181,10 +183,8 @@ def save_online_model(spark: SparkSession, folder: str) -> DataFrame:
     run = run_for(spark, folder)
     model_dir = new_work_dir(spark, "online-model")
     TopicModel(run.model, run.vocab.select("term_id", "term"), {"seed": REVIEW_SEED, "min_term_freq": MIN_TERM_FREQ}).save(model_dir)
-    TopicModel(run.model, run.vocab.select("term_id", "term"), {"seed": REVIEW_SEED, "min_term_freq": MIN_TERM_FREQ}).save(model_dir)
     loaded = TopicModel.load(spark, model_dir)
-    table = topics.topic_term_table(loaded.model, spark)
-    return topics.topic_summary(topics.decode_terms(topics.top_terms(table, 5), loaded.vocabulary))
+    return topics.topic_summary(topics.decode_terms(topics.heaviest_terms(loaded.model, 5), loaded.vocabulary))
 
 
 def corpus_log_likelihood(spark: SparkSession, folder: str, split: str = "test") -> DataFrame:
@@ -290,44 +290,51 @@ def append_topics_json(spark: SparkSession, folder: str, results_dir: str | None
 def topic_coherence(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """UMass coherence of each topic's n heaviest words over the cleaned reviews."""
     run = run_for(spark, folder)
-    top = topics.top_terms(topics.topic_term_table(run.model, spark), n)
+    top = topics.heaviest_terms(run.model, n)
     return topics.umass_coherence(top, run.tokens, "tokens", run.vocab)
 
 
-def _stop_filter_sql(column: str, basic_free_blocked: list[str]) -> str:
-    """SQL text of the lenient normalisation and stop filter, for a SQLTransformer stage.
+class ReviewCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Lenient cleaning as a pipeline stage: text to tokens without stop words by form or stem.
 
-    Only all-letter terms can survive normalisation, so only those are listed.
+    Holds the stop lists only.  Which words are blocked by their stem is found
+    for the documents at hand, so inflected forms that no earlier document had
+    are removed as well.
     """
-    listed = ", ".join(f"'{t}'" for t in sorted(basic_free_blocked) if t.isalpha() and t.isascii())
-    stop_test = f"length(t) <= 2 OR t RLIKE '^[0-9]'" + (f" OR t IN ({listed})" if listed else "")
-    return (
-        "filter(filter(transform(flatten(transform("
-        f"{column}, t -> split(t, ',', -1))), t -> regexp_replace(t, '[^A-Za-z]', '')), "
-        f"t -> length(t) >= 3), t -> NOT ({stop_test}))"
+
+    basic = Param(Params._dummy(), "basic", "basic stop words", TypeConverters.toListString)
+    lexicon = Param(Params._dummy(), "lexicon", "stop words and their stems", TypeConverters.toListString)
+
+    @keyword_only
+    def __init__(self, *, inputCol=None, outputCol=None, basic=None, lexicon=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        stops = StopLists(self.getOrDefault("basic"), [], self.getOrDefault("lexicon"))
+        text, out = self.getInputCol(), self.getOutputCol()
+        cleaned = clean_lenient(dataset.withColumn("_text", F.col(text)), stops, text_col="_text")
+        return cleaned.withColumnRenamed("tokens", out)
+
+
+def feature_model(stops: StopLists) -> Pipeline:
+    """Cleaning and vectorising of reviews (review_id, review_text) as one unit to fit, save and reuse."""
+    return Pipeline(
+        stages=[
+            ReviewCleaner(inputCol="review_text", outputCol="clean", basic=stops.basic, lexicon=stops.lexicon),
+            CountVectorizer(inputCol="clean", outputCol="features", minDF=float(MIN_DOC_FREQ), vocabSize=1_500_000),
+        ]
     )
 
 
 def feature_model_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit tokenising, stop-word removal and vectorising as one Pipeline and apply it to new reviews.
+    """Fit cleaning and vectorising on the train reviews and apply them to the held-out ones.
 
-    Fitted on the train reviews, applied to the held-out ones: returns
-    (review_id, term_ids, counts) of the test reviews.
+    Returns (review_id, term_ids, counts) of the test reviews.
     """
     stops = StopLists.from_table(tables.stop_terms(spark, folder))
     current = current_texts(tables.book_reviews(spark, folder)).withColumn("split", hash_split(F.col("review_id"), REVIEW_SEED))
-    raw = tables.book_reviews(spark, folder).where(F.col("review_text").isNotNull())
-    candidates = raw.select(F.explode(lenient_pre_tokens(F.col("review_text"), stops)).alias("term"))
-    blocked = set(blocked_term_list(candidates, stops) or []) | set(stops.lexicon)
-    pipeline = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="review_text", outputCol="raw", pattern=WHITESPACE, gaps=True, toLowercase=True, minTokenLength=0),
-            StopWordsRemover(inputCol="raw", outputCol="basic_free", stopWords=stops.basic, caseSensitive=True),
-            SQLTransformer(statement=f"SELECT *, {_stop_filter_sql('basic_free', sorted(blocked))} AS clean FROM __THIS__"),
-            CountVectorizer(inputCol="clean", outputCol="features", minDF=float(MIN_DOC_FREQ), vocabSize=1_500_000),
-        ]
-    )
-    fitted = pipeline.fit(current.where(F.col("split") == "train"))
+    fitted = feature_model(stops).fit(current.where(F.col("split") == "train"))
     scored = fitted.transform(current.where(F.col("split") == "test"))
     return scored.select(
         "review_id",

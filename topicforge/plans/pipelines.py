@@ -11,6 +11,8 @@ Each takes input and output locations from the caller.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -24,7 +26,7 @@ from topicforge.plans.online_topics import MIN_TERM_FREQ, online_run
 from topicforge.plans import products, reviews
 from topicforge.plans.products import prepare_strict_vectors_from
 from topicforge.sources.reviews import read_csv_reviews, read_json_reviews
-from topicforge.sources.stores import append_json, read_token_table, write_token_table
+from topicforge.sources.stores import read_token_table, write_token_table
 from topicforge.streaming import token_log
 
 
@@ -61,12 +63,20 @@ def upsert_review_tokens(
     return token_log.current_tokens(spark, table_dir)
 
 
-def _done(spark: SparkSession, path: str) -> bool:
+def _stage(spark: SparkSession, run_dir: str, name: str, work: Callable[[], None]) -> None:
+    """Do ``work`` unless an earlier call finished it; a marker written last says so.
+
+    ``work`` overwrites what a stopped call may have left.
+    """
+    marker = f"{run_dir}/done/{name}"
     try:
-        spark.read.parquet(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
+        if spark.read.schema("stage string").json(marker).count():
+            return
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    work()
+    spark.createDataFrame([(name,)], "stage string").write.mode("overwrite").json(marker)
 
 
 def refresh_topic_model(
@@ -78,36 +88,44 @@ def refresh_topic_model(
     2. snapshot the current token table;
     3. rebuild vocabulary and vectors and refit the online model (saved);
     4. rescore every current review;
-    5. publish the topic summary (appended to ``run_dir/published``).
+    5. publish the topic summary as JSON, in ``run_dir/published/batch_id=<n>``.
 
-    A stage whose output already exists is skipped, so a failed run is
-    restarted by calling it again with the same arguments.
+    A finished stage is skipped, and an interrupted one is done again from its
+    start, so a failed run is restarted by calling it again with the same
+    arguments.  The topics of a batch are published once however often it runs.
     """
-    stops = StopLists.from_table(stop_terms)
-    if not _done(spark, f"{table_dir}/changes/batch_id={batch_id}"):
-        token_log.apply_batch(spark, table_dir, new_rows, stops, batch_id)
-    snapshot = f"{run_dir}/tokens"
-    if not _done(spark, snapshot):
-        token_log.current_tokens(spark, table_dir).select("review_id", "tokens").write.parquet(snapshot)
-    model_dir = f"{run_dir}/model"
-    if not _done(spark, f"{model_dir}/vocabulary"):
+    snapshot, model_dir, scores, summary = (f"{run_dir}/{x}" for x in ("tokens", "model", "scores", "summary"))
+
+    def merge() -> None:
+        token_log.apply_batch(spark, table_dir, new_rows, StopLists.from_table(stop_terms), batch_id)
+
+    def take_snapshot() -> None:
+        token_log.current_tokens(spark, table_dir).select("review_id", "tokens").write.mode("overwrite").parquet(snapshot)
+
+    def fit() -> None:
         run = online_run(read_token_table(spark, snapshot))
-        TopicModel(run.model, run.vocab.select("term_id", "term"), {"seed": REVIEW_SEED, "min_term_freq": MIN_TERM_FREQ}).save(model_dir)
-    bundle = TopicModel.load(spark, model_dir)
-    scores = f"{run_dir}/scores"
-    if not _done(spark, scores):
+        settings = {"seed": REVIEW_SEED, "min_term_freq": MIN_TERM_FREQ}
+        TopicModel(run.model, run.vocab.select("term_id", "term"), settings).save(model_dir)
+
+    def rescore() -> None:
+        bundle = TopicModel.load(spark, model_dir)
         tokens = read_token_table(spark, snapshot)
-        size = int(bundle.settings["vocab_size"])
-        vectors = count_vectors(tokens, "review_id", "tokens", bundle.vocabulary, min_tf=MIN_TERM_FREQ)
-        data = with_vector(vectors.withColumn("split", hash_split(F.col("review_id"), REVIEW_SEED)), size, "features")
-        topics.infer_mixtures(bundle.model, data).select("review_id", "split", "topic_mix").write.parquet(scores)
-    summary_dir = f"{run_dir}/summary"
-    if not _done(spark, summary_dir):
-        table = topics.topic_term_table(bundle.model, spark)
-        summary = topics.topic_summary(topics.decode_terms(topics.top_terms(table, 5), bundle.vocabulary))
-        summary.write.parquet(summary_dir)
-        append_json(spark.read.parquet(summary_dir), f"{run_dir}/published")
-    return spark.read.parquet(summary_dir)
+        vectors = count_vectors(tokens, "review_id", "tokens", bundle.vocabulary, min_tf=MIN_TERM_FREQ, vector_col="features")
+        data = with_vector(vectors, int(bundle.settings["vocab_size"]), "features")
+        mixed = topics.infer_mixtures(bundle.model, data.withColumn("split", hash_split(F.col("review_id"), REVIEW_SEED)))
+        mixed.select("review_id", "split", "topic_mix").write.mode("overwrite").parquet(scores)
+
+    def summarise() -> None:
+        bundle = TopicModel.load(spark, model_dir)
+        described = topics.decode_terms(topics.heaviest_terms(bundle.model, 5), bundle.vocabulary)
+        topics.topic_summary(described).write.mode("overwrite").parquet(summary)
+
+    def publish() -> None:
+        spark.read.parquet(summary).write.mode("overwrite").json(f"{run_dir}/published/batch_id={batch_id}")
+
+    for work in (merge, take_snapshot, fit, rescore, summarise, publish):
+        _stage(spark, run_dir, work.__name__, work)
+    return spark.read.parquet(summary)
 
 
 # Reference SQL (DuckDB) of the file-based jobs: the same results as the table-based ones.

@@ -46,6 +46,12 @@ def current_texts(book: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return corpus.drop_null_text(current_review_rows(book, cols), "review_text")
 
 
+def _ids_with_text(book: DataFrame) -> DataFrame:
+    """Ids of the current reviews with non-null text; only a flag is shuffled, not the texts."""
+    flagged = book.select("review_id", "loaded_at", F.col("review_text").isNotNull().alias("has_text"))
+    return corpus.latest_versions(flagged).where("has_text").select("review_id")
+
+
 def lenient_tokens_from(book: DataFrame, stops: StopLists, extra: list[str] | None = None) -> DataFrame:
     """Cleaned token lists of the current reviews: (review_id, tokens, *extra)."""
     current = current_texts(book, extra)
@@ -88,13 +94,14 @@ def drop_null_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def limit_corpus(spark: SparkSession, folder: str, n: int = 10000) -> DataFrame:
     """The first ``n`` current reviews with text, by review_id."""
-    current = current_texts(tables.book_reviews(spark, folder))
-    return corpus.limit_corpus(current.select("review_id", "review_text"), "review_id", n)
+    book = tables.book_reviews(spark, folder)
+    first = corpus.limit_corpus(_ids_with_text(book), "review_id", n)
+    return current_texts(book.join(F.broadcast(first), "review_id", "left_semi")).select("review_id", "review_text").orderBy("review_id")
 
 
 def split_corpus(spark: SparkSession, folder: str, seed: int = corpus.REVIEW_SEED) -> DataFrame:
     """Seeded hash split of the current reviews with text into train and test."""
-    current = current_texts(tables.book_reviews(spark, folder))
+    current = _ids_with_text(tables.book_reviews(spark, folder))
     return current.select("review_id", corpus.hash_split(F.col("review_id"), seed).alias("split"))
 
 
@@ -213,8 +220,8 @@ def pruned_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return pruned_vocabulary_from(lenient_tokens(spark, folder))
 
 
-def thresholded_vectors_from(tokens: DataFrame, vocab: DataFrame, min_tf: int = 2) -> DataFrame:
-    return count_vectors(tokens, "review_id", "tokens", vocab, min_tf=min_tf)
+def thresholded_vectors_from(tokens: DataFrame, vocab: DataFrame, min_tf: int = 2, vector_col: str | None = None) -> DataFrame:
+    return count_vectors(tokens, "review_id", "tokens", vocab, min_tf=min_tf, vector_col=vector_col)
 
 
 def thresholded_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ def libsvm_topics(spark: SparkSession, folder: str) -> DataFrame:
     data = topics.fit_input(vectors, "line_no", size)
     model = topics.fit_online(data, size, LIBSVM_TOPICS, LIBSVM_ITERATIONS, DEFAULT_SEED)
     topics.likelihood_metrics(model, data, "all").write.json(f"{out}/metrics")
-    topics.top_terms(topics.topic_term_table(model, spark), 3).write.json(f"{out}/topics")
+    topics.heaviest_terms(model, 3).write.json(f"{out}/topics")
     return topics.infer_mixtures(model, data).select("line_no", "label", "topic_mix")
 
 

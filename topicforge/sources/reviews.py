@@ -61,7 +61,9 @@ def read_json_reviews(
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "timestampFormat": JSON_TIMESTAMP_FORMAT}
     lines = spread(spark.read.text(path)).where(F.trim(F.col("value")) != "")
     parsed = lines.select("value", F.from_json("value", with_corrupt, options).alias("_r"))
-    bad = F.col("_r").isNull() | F.col(f"_r.{_CORRUPT}").isNotNull()
+    # The parser stops after the first object: as the only element of an array, text after it shows.
+    whole = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<struct<review_id: string>>")
+    bad = F.col("_r").isNull() | F.col(f"_r.{_CORRUPT}").isNotNull() | (F.coalesce(F.size(whole), F.lit(-1)) != 1)
     if quarantine_path is not None:
         parsed.where(bad).select("value").write.mode("errorifexists").text(quarantine_path)
     return parsed.where(~bad).select([F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields])

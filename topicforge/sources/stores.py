@@ -36,7 +36,7 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
 
 def write_ordered_lines(lines: DataFrame, path: str, order_col: str = "line_no", column: str = "line") -> None:
     """Write a small report as one text file with lines in ``order_col`` order."""
-    lines.orderBy(order_col).select(column).coalesce(1).write.mode("errorifexists").text(path)
+    lines.repartition(1).sortWithinPartitions(order_col).select(column).write.mode("errorifexists").text(path)
 
 
 def append_json(df: DataFrame, path: str) -> None:

@@ -66,6 +66,7 @@ def libsvm_checked(lines: DataFrame) -> DataFrame:
         .when(F.col("_t").startswith("#"), "comment")
         .when(~F.col("_label").rlike(rf"\A{NUMBER}\z"), "bad_label")
         .when(~F.col("_pair_ok"), "bad_pair")
+        .when(F.exists("_idx", lambda i: i.isNull()), "bad_pair")  # more digits than any index has
         .when(F.exists("_idx", lambda i: i == 0), "zero_index")
         .when(~_ascending(F.col("_idx")), "not_ascending")
         .when(F.exists("_idx", lambda i: i > F.lit(2147483647)), "bad_pair")

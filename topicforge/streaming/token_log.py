@@ -13,6 +13,7 @@ nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,9 @@ def read_changes(spark: SparkSession, table_dir: str, before_batch: int | None =
     """All changes, or those of batches before ``before_batch`` (pruned by folder)."""
     try:
         changes = spark.read.schema(CHANGE_SCHEMA + ", batch_id bigint").parquet(f"{table_dir}/changes")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], CHANGE_SCHEMA + ", batch_id bigint")
     if before_batch is not None:
         changes = changes.where(F.col("batch_id") < before_batch)
@@ -68,13 +71,3 @@ def current_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
 def apply_batch(spark: SparkSession, table_dir: str, rows: DataFrame, stops: StopLists, batch_id: int) -> None:
     """Clean a batch of deliveries and record it in the change log."""
     write_changes(clean_deliveries(rows, stops), table_dir, batch_id)
-
-
-def compact(spark: SparkSession, table_dir: str, snapshot_batch: int) -> None:
-    """Fold the whole log into one batch folder holding only the latest change per review.
-
-    Readers see the same current table before and after; older batch folders
-    can then be archived by the operator.
-    """
-    state = latest_state(read_changes(spark, table_dir))
-    state.write.mode("overwrite").parquet(f"{table_dir}/changes/batch_id={snapshot_batch}")
