@@ -122,10 +122,11 @@ def fit_katz(docs: DataFrame, contexts: int = 1024, often: int = 1 << 16) -> Kat
     factors = discounts(times)
     left = sum(times.get(r, 0) * r * (1 - f) for r, f in enumerate(factors) if r) / total if total else 1.0
     unknown = max(left, 1 / (total + 1))  # never nothing
-    top = counts.orderBy(F.desc("n"), "key").limit(often).toPandas()
+    end = F.col("key") == int(END.view(np.int64))
+    top = counts.orderBy(end.desc(), F.desc("n"), "key").limit(max(often, contexts)).toPandas()
     keys, n = top["key"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     order = np.argsort(keys)
-    frequent = np.unique(np.append(keys[: contexts - 1], END))
+    frequent = np.unique(np.append(keys[:contexts], END))
     model = KatzModel(
         counts, total, size.distinct, factors, unknown, (1 - unknown) / (1 - left) if left < 1 else 1.0,
         np.append(keys[order], np.uint64(2**64 - 1)), np.append(n[order], 0), frequent, np.empty(0), np.empty(0),
