@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicforge.llm.skew import look_up
+from topicforge.runtime import store
 
 HIDDEN = r"(?is)<(script|style|head|noscript|template)\b.*?</\1\s*>|<!--.*?-->"
 BREAKS = r"(?i)</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|h[1-6]|table|tr|td|th|nav|header|footer|main|section|article|aside|form|pre|blockquote|body|html)\b[^>]*>"
@@ -23,7 +24,7 @@ def html_lines(html: Column) -> Column:
     text = F.regexp_replace(text, "<[^>]*>", "")
     for entity, sign in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(sign))
-    lines = F.transform(F.split(text, r"[\r\n]+"), lambda line: F.trim(F.regexp_replace(line, r"\s+", " ")))
+    lines = F.transform(F.split(text, r"\s*[\r\n]\s*"), F.trim)
     return F.coalesce(F.filter(lines, lambda line: line != ""), F.array().cast("array<string>"))
 
 
@@ -42,9 +43,10 @@ def without_boilerplate(pages: DataFrame, most_share: float = 0.1, least_pages:
     as one site; null or empty pages have an empty text.  Lines are compared by
     a 64-bit hash within their host.
     """
-    lines = pages.select("page_id", host_of(F.col("url")).alias("host"), html_lines(F.col("html")).alias("lines"))
-    hosts = pages.groupBy(host_of(F.col("url")).alias("host")).agg(F.count("*").alias("pages"))
-    total = pages.count()
+    parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), html_lines(F.col("html")).alias("lines"))
+    lines = store(parsed, "page-lines")
+    hosts = lines.groupBy("host").agg(F.count("*").alias("pages"))
+    total = lines.count()
     hashes = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
     counted = lines.select("host", F.explode(hashes).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
     # A host has at most (lines per page) / most_share such lines.
