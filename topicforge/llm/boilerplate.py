@@ -24,7 +24,7 @@ def html_lines(html: Column) -> Column:
     text = F.regexp_replace(text, "<[^>]*>", "")
     for entity, sign in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(sign))
-    lines = F.transform(F.split(text, r"\s*[\r\n]\s*"), F.trim)
+    lines = F.transform(F.split(text, r"[\r\n]+"), lambda line: F.btrim(line, F.lit(" \t\f\v")))
     return F.coalesce(F.filter(lines, lambda line: line != ""), F.array().cast("array<string>"))
 
 
