@@ -15,6 +15,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>, part int, place long"
 )
 MOST_CACHED = 600_000
+AT_ONCE = 5_000  # words that the tokenizer encodes together: its results take far more memory than the ids
 _ids_of_word: dict[bytes, bytes] = {}  # kept between the tasks of a Python worker
 _cached_for: list[int] = []
 
@@ -47,9 +49,11 @@ def _encoder(tokenizer_json: str) -> tuple[dict[bytes, bytes], Callable[[set[byt
     def learn(words: set[bytes]) -> None:
         if len(_ids_of_word) + len(words) > MOST_CACHED:
             _ids_of_word.clear()
-        new = [w for w in words if w not in _ids_of_word]
-        encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        _ids_of_word.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+        new = list(words.difference(_ids_of_word))
+        for at in range(0, len(new), AT_ONCE):
+            some = new[at : at + AT_ONCE]
+            encoded = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            _ids_of_word.update((w, pack(f"<{len(e)}I", *e.ids)) for w, e in zip(some, encoded, strict=True))
 
     return _ids_of_word, learn
 
@@ -70,7 +74,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int,
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             texts, doc_ids = binary_values(batch, "text"), batch.column("doc_id").to_pylist()
-            for a, b in slices(batch):
+            for a, b in slices(batch, 2 << 20):
                 split = [bytes(t).lower().split() for t in texts[a:b]]
                 learn(set().union(*split))
                 rows = []
