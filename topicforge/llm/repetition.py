@@ -9,20 +9,17 @@ are numbered by document, so that prefixes never match across documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicforge.llm.text import MIX, binary_values, doc_key, documents, mixed, slices, word_hashes
+from topicforge.llm.text import MIX, measured, mixed, word_hashes
 
 WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
 MEASURES = (
-    "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "passage_words long, longest_passage long"
+    "n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long, "
+    "passage_words: long, longest_passage: long"
 )
 # What adds no character to a word: white space and the later bytes of a UTF-8 character.
 NO_CHARACTER = b" \t\n\r\x0b\x0c" + bytes(range(0x80, 0xC0))
@@ -112,39 +109,32 @@ def _measured(texts: list[bytes], shortest_passage: int) -> dict[str, np.ndarray
 def repetition_measures(docs: DataFrame, shortest_passage: int = 8) -> DataFrame:
     """Count words, symbols, repeated lines and repeated passages of every document.
 
-    Returns one row per document: doc_id, n_words, word_chars (characters in
-    words), n_symbols, n_dup_lines (lines with a word that equal an earlier
-    line), n_repeat_words (words in three-word windows that occur twice or
-    more), passage_words (words in repeated passages of ``shortest_passage``
-    words or more) and longest_passage (words of the longest repeated passage).
-    Null, empty and blank texts have 0 everywhere.  Other columns are not read.
+    Returns one row per document: row (all its columns), doc_id, n_words,
+    word_chars (characters in words), n_symbols, n_dup_lines (lines with a word
+    that equal an earlier line), n_repeat_words (words in three-word windows
+    that occur twice or more), passage_words (words in repeated passages of
+    ``shortest_passage`` words or more) and longest_passage (words of the
+    longest repeated passage).  Null, empty and blank texts have 0 everywhere.
     """
+    return measured(docs, lambda texts: _measured(texts, shortest_passage), MEASURES, SLICE_BYTES)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = binary_values(batch, "text")
-            for a, b in slices(batch, SLICE_BYTES):
-                found = _measured([bytes(t) for t in texts[a:b]], shortest_passage)
-                columns = [batch.column("doc_id").slice(a, b - a), *map(pa.array, found.values())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", *found])
 
-    return documents(docs).mapInArrow(measure, MEASURES)
+def _judged(docs: DataFrame, most_covered: float, longest: int) -> DataFrame:
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    repetitive = (F.col("passage_words") > most_covered * F.col("n_words")) | (F.col("longest_passage") > longest)
+    return repetition_measures(docs).withColumns({"base_failed": base_failed, "kept": ~base_failed & ~repetitive})
 
 
 def repetition_verdict(docs: DataFrame, most_covered: float = 0.4, longest: int = 100) -> DataFrame:
-    """Add to the measures whether each document passes the basic and the passage limits.
+    """The measures, and whether each document passes the basic and the passage limits.
 
     base_failed: fewer than 50 words, or over half of the words in repeated
     three-word windows.  kept: neither that, nor over ``most_covered`` of the
     words in repeated passages, nor a repeated passage of over ``longest`` words.
     """
-    measures = repetition_measures(docs)
-    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    repetitive = (F.col("passage_words") > most_covered * F.col("n_words")) | (F.col("longest_passage") > longest)
-    return measures.withColumn("base_failed", base_failed).withColumn("kept", ~base_failed & ~repetitive)
+    return _judged(docs, most_covered, longest).drop("row")
 
 
-def without_repetitive(docs: DataFrame) -> DataFrame:
+def without_repetitive(docs: DataFrame, most_covered: float = 0.4, longest: int = 100) -> DataFrame:
     """The documents that pass the limits, with their columns."""
-    kept = repetition_verdict(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, doc_key() == F.col("_kept_id"), "left_semi")
+    return _judged(docs, most_covered, longest).where("kept").select("row.*")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicforge.llm.labelled import labelled_sample
-from topicforge.llm.text import binary_values, doc_key, documents, slices
+from topicforge.llm.text import binary_values, measured
 from topicforge.runtime import store
 
 SECOND_PERSON = frozenset(
@@ -43,7 +43,6 @@ FEATURES = (
     "words", "hits", "hit_kinds", "hit_density", "hit_weight", "near_you", "hidden_hits",
     "capitals", "exclamations", "punctuation", "disguised",
 )
-COLUMNS = "doc_id long, " + ", ".join(f"{name} double" for name in FEATURES)
 
 
 def _plain_words(text: bytes) -> list[bytes]:
@@ -98,17 +97,13 @@ def _features(text: bytes, lexicon: dict[bytes, float]) -> tuple[float, ...]:
 
 
 def toxicity_features(docs: DataFrame, lexicon: dict[bytes, float]) -> DataFrame:
-    """The features of every document; null and empty texts have 0 everywhere."""
+    """Every document (row), its doc_id and its features; null and empty texts have 0 everywhere."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = binary_values(batch, "text")
-            for a, b in slices(batch):
-                rows = np.array([_features(bytes(t), lexicon) for t in texts[a:b]], dtype=np.float64)
-                columns = [batch.column("doc_id").slice(a, b - a), *(pa.array(c) for c in rows.T.copy())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", *FEATURES])
+    def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
+        rows = np.array([_features(t, lexicon) for t in texts], dtype=np.float64).reshape(-1, len(FEATURES))
+        return dict(zip(FEATURES, rows.T.copy(), strict=True))
 
-    return documents(docs).mapInArrow(measure, COLUMNS)
+    return measured(docs, measure, ", ".join(f"{name}: double" for name in FEATURES))
 
 
 @dataclass
@@ -121,11 +116,11 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
     def scored(self, features: DataFrame) -> DataFrame:
-        """doc_id and score of every row of features."""
+        """row, doc_id and score of every row of features."""
         if self.trees is None:
-            return features.select("doc_id", F.lit(self.share).alias("score"))
-        output = _with_output(self.trees, features.select("doc_id", *FEATURES))
-        return self.calibration.transform(output).select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "calibrated")).alias("score"))
+            return features.select("row", "doc_id", F.lit(self.share).alias("score"))
+        output = self.calibration.transform(_with_output(self.trees, features))
+        return output.select("row", "doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "calibrated")).alias("score"))
 
 
 def _vectors(features: DataFrame) -> DataFrame:
@@ -146,7 +141,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, tr
     sample = store(labelled_sample(docs, labels, "toxic", most_rows), "toxicity-sample")
     lexicon = learn_lexicon(sample)
     own = sample.select("doc_id", "label").distinct()
-    rows = store(toxicity_features(sample, lexicon).join(own, "doc_id"), "toxicity-features")
+    rows = store(toxicity_features(sample, lexicon).drop("row").join(own, "doc_id"), "toxicity-features")
     for_calibration = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
     kinds = {(r.c, r.label): r["count"] for r in rows.groupBy(for_calibration.alias("c"), "label").count().collect()}
     total = sum(kinds.values())
@@ -159,13 +154,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, tr
     return ToxicityModel(lexicon, share, fitted, isotonic.fit(_with_output(fitted, rows.where(for_calibration))))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id and score (0 to 1, higher: more likely toxic) of every document, empty ones too."""
+def _scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = fit_toxicity(docs, labels)
     return model.scored(toxicity_features(docs, model.lexicon))
 
 
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id and score (0 to 1, higher: more likely toxic) of every document, empty ones too."""
+    return _scored(docs, labels).select("doc_id", "score")
+
+
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """The documents that score below the threshold, with their columns."""
-    kept = toxicity_scores(docs, labels).where(F.col("score") < threshold).select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, doc_key() == F.col("_kept_id"), "left_semi")
+    return _scored(docs, labels).where(F.col("score") < threshold).select("row.*")
