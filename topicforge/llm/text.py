@@ -7,8 +7,6 @@ lower-casing the encoded text gives the same words as doing so by character.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -62,24 +60,3 @@ def binary_values(batch: pa.RecordBatch, name: str) -> list[memoryview]:
     at = np.frombuffer(offsets, dtype=kind)[column.offset : column.offset + len(column) + 1]
     view = memoryview(data) if data is not None else memoryview(b"")
     return [view[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
-
-
-def measured(docs: DataFrame, measure: Callable[[list[bytes]], dict[str, np.ndarray]], fields: str, most_bytes: int = 8 << 20) -> DataFrame:
-    """Every document as column row, with the measures of its text beside it.
-
-    ``measure`` gets the texts of a slice of documents and returns ``fields`` in
-    order.  Only texts go to Python; whole rows stay where they are, so that
-    documents can be filtered by their measures without a join.
-    """
-
-    def evaluate(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            batch = pa.RecordBatch.from_arrays([column], ["text"])
-            texts, parts = binary_values(batch, "text"), []
-            for a, b in slices(batch, most_bytes) or [(0, 0)]:
-                found = measure([bytes(t) for t in texts[a:b]])
-                parts.append(pa.StructArray.from_arrays([pa.array(x) for x in found.values()], names=list(found)))
-            yield pa.concat_arrays(parts)
-
-    measures = F.arrow_udf(evaluate, f"struct<{fields}>")(text_bytes())
-    return docs.select(F.struct("*").alias("row"), doc_key().alias("doc_id"), measures.alias("measures")).select("row", "doc_id", "measures.*")
