@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from topicforge.llm.boilerplate import without_boilerplate
-from topicforge.llm.katz import _find, fit_katz, katz_scores
+from topicforge.llm.katz import discounts, fit_katz, katz_scores
 from topicforge.llm.quality import quality_scores
 from topicforge.llm.repetition import longest_repeats, repetition_verdict
 from topicforge.llm.toxicity import toxicity_scores, without_toxic
@@ -21,16 +21,40 @@ def _documents(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("label", F.lit(5))
 
 
-def test_model_probabilities_add_up_to_one(spark):
+def _brute_force_model(texts):
+    """P(token | context) as a function, from counts of all tokens and pairs; None is the end of a text."""
+    tokens = [w for t in texts for w in [*t.split(), None]]
+    single, pairs = Counter(tokens), Counter(zip([None, *tokens], tokens, strict=False))
+
+    def discounted(counts):
+        factors = discounts(Counter(counts.values()))
+        return {k: n * (factors[n] if n < len(factors) else 1) for k, n in counts.items()}
+
+    kept, left = discounted(single), discounted(pairs)
+    unknown = max(1 - sum(kept.values()) / len(tokens), 1 / (len(tokens) + 1))
+    alone = {w: (1 - unknown) * n / sum(kept.values()) for w, n in kept.items()}
+    chance = {}
+    for h in single:
+        own = {w: left[h, w] for w in single if (h, w) in pairs}
+        most = single[h] - max(0.5, single[h] - sum(own.values()))
+        own = {w: n / sum(own.values()) * most / single[h] for w, n in own.items()}
+        weight = (1 - sum(own.values())) / (1 - sum(alone[w] for w in own))
+        chance[h] = {w: own.get(w, weight * p) for w, p in alone.items()} | {"unknown": weight * unknown}
+        assert sum(chance[h].values()) == pytest.approx(1)
+    return lambda h, w: chance.get(h, alone | {"unknown": unknown}).get(w, chance.get(h, {"unknown": unknown})["unknown"])
+
+
+@pytest.mark.parametrize("often", [16, 1 << 18])
+def test_model_scores_equal_brute_force_for_frequent_and_rare_pairs(spark, often):
     rng = random.Random(1)
-    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 300}" for _ in range(60)) for _ in range(80)]
-    model = fit_katz(_documents(spark, texts), contexts=16)
-    counts = model.counts.toPandas()["n"].to_numpy()
-    assert (10 ** model.token_score(counts)).sum() + model.unknown == pytest.approx(1)
-    at = _find(model.often, model.contexts)
-    alone, seen = 10 ** model.token_score(np.where(at >= 0, model.often_counts[at], 0)), model.pairs < 0
-    sums = (seen * 10**model.pairs).sum(axis=1) + 10**model.weights * (1 - (seen * alone).sum(axis=1))
-    assert sums == pytest.approx(np.ones(len(sums)))
+    texts = [" ".join(f"w{int(rng.paretovariate(0.4)) % 3000}" for _ in range(60)) for _ in range(80)]
+    texts += ["seldom together"] * 3
+    chance = _brute_force_model(texts)
+    test = [*texts[::5], "seldom together", "new w1 seldom w2 new new", ""]
+    rows = sorted(katz_scores(_documents(spark, test), fit_katz(_documents(spark, texts), often=often)).collect())
+    for r, text in zip(rows, test, strict=True):
+        tokens = [*text.split(), None]
+        assert r.score == pytest.approx(sum(math.log10(chance(h, w)) for h, w in zip([None, *tokens], tokens, strict=False)))
 
 
 def test_base_scores_equal_brute_force_with_any_number_of_known_counts(spark):
