@@ -53,6 +53,14 @@ def test_exact_duplicates(docs, texts, keep):
     assert without_duplicates(docs, keep).count() == len(groups)
 
 
+def test_repeated_rows_and_rows_without_id_are_told_apart(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, "d e f"), (None, "d e f"), (None, "g h i"), (7, "g h i")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for left in (without_duplicates(table, "largest"), without_duplicates(table), without_near_duplicates(table)):
+        assert sorted(r.text for r in left.collect()) == ["a b c", "d e f", "g h i"]
+    assert {r.doc_id for r in without_duplicates(table, "largest").collect()} == {1, None, 7}
+
+
 def test_copies_over_many_partitions_are_one_group(spark):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "same").otherwise(F.col("id").cast("string")).alias("text"))
     rows = exact_duplicates(many).where("group_size > 1").groupBy("keep_id", "group_size").count().collect()

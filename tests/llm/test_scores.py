@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from topicforge.llm.boilerplate import without_boilerplate
 from topicforge.llm.katz import discounts, fit_katz, katz_scores
 from topicforge.llm.quality import quality_scores
-from topicforge.llm.repetition import longest_repeats, repetition_verdict
+from topicforge.llm.repetition import longest_repeats, repetition_verdict, without_repetitive
 from topicforge.llm.toxicity import toxicity_scores, without_toxic
 
 
@@ -101,6 +101,16 @@ def test_classifiers_find_what_is_held_out(spark):
     assert without_toxic(docs, known).columns == docs.columns
 
 
+def test_filters_judge_each_row_without_id_by_itself(spark):
+    docs, labels = _labelled(spark, 600)
+    clean, toxic = (docs.where(F.col("doc_id") == i).select(F.lit(None).cast("long").alias("doc_id"), "text") for i in (401, 404))
+    left = without_toxic(docs.union(clean).union(toxic), labels.where("doc_id < 400")).where("doc_id IS NULL")
+    assert [r.text for r in left.collect()] == [clean.first().text]
+    good = " ".join(f"w{i}" for i in range(80))
+    table = spark.createDataFrame([(None, good), (None, "x " * 80), (3, "x " * 80)], "doc_id long, text string")
+    assert [r.text for r in without_repetitive(table).collect()] == [good]
+
+
 def test_longest_repeats_equal_brute_force():
     rng = random.Random(4)
     for _ in range(200):

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicforge.llm.text import doc_key, documents
+from topicforge.llm.text import by_row, documents, numbered_rows, one_of_each
 from topicforge.runtime import store
 
 FIRST, LAST = 1, 2
@@ -143,6 +143,6 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The rows of ``docs`` that stay, with their columns."""
-    kept = exact_duplicates(docs, keep).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, doc_key() == F.col("_kept_id"), "left_semi")
+    """One row of each text, the one with the smallest or largest doc_id, with its columns."""
+    rows = numbered_rows(docs)
+    return one_of_each(rows, exact_duplicates(by_row(rows), keep), "keep_id", keep == "largest")

@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from topicforge.llm.components import components
 from topicforge.llm.skew import look_up
-from topicforge.llm.text import MIX, binary_values, doc_key, documents, mixed, slices, word_hashes
+from topicforge.llm.text import MIX, binary_values, by_row, documents, mixed, numbered_rows, one_of_each, slices, word_hashes
 from topicforge.runtime import store
 
 SLOT_BITS = 20
@@ -302,6 +302,5 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group, the one with the smallest doc_id, with its columns."""
-    groups = near_duplicates(docs, words, percent)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, doc_key() == F.col("_kept_id"), "left_semi")
+    rows = numbered_rows(docs)
+    return one_of_each(rows, near_duplicates(by_row(rows), words, percent), "component_id")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicforge.llm.text import MIX, binary_values, doc_key, documents, mixed, slices, word_hashes
+from topicforge.llm.text import MIX, binary_values, by_row, documents, mixed, numbered_rows, only_rows, slices, word_hashes
 
 WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
@@ -146,5 +146,5 @@ def repetition_verdict(docs: DataFrame, most_covered: float = 0.4, longest: int
 
 def without_repetitive(docs: DataFrame) -> DataFrame:
     """The documents that pass the limits, with their columns."""
-    kept = repetition_verdict(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, doc_key() == F.col("_kept_id"), "left_semi")
+    rows = numbered_rows(docs)
+    return only_rows(rows, repetition_verdict(by_row(rows)).where("kept"))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from topicforge.runtime import store
+
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -31,6 +33,28 @@ def documents(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key().alias("doc_id"), text_bytes().alias("text"))
 
 
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """A stored copy with a number for each row in ``_row``, as ids may be missing or repeated."""
+    return store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """The texts of numbered rows, with these numbers as ids."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
+def only_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered rows whose numbers are the doc_ids of ``kept``, with the columns they had before."""
+    return rows.join(kept.select(F.col("doc_id").alias("_kept_row")), F.col("_row") == F.col("_kept_row"), "left_semi").drop("_row")
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, group: str, largest: bool = False) -> DataFrame:
+    """Of the numbered rows in each group, the one with the smallest or largest doc_id."""
+    ids = rows.select(F.col("_row").alias("doc_id"), doc_key().alias("_id"))
+    best = (F.max if largest else F.min)(F.struct("_id", "doc_id"))
+    return only_rows(rows, groups.select("doc_id", group).join(ids, "doc_id").groupBy(group).agg(best.alias("best")).select("best.doc_id"))
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of every word."""
     return np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicforge.llm.labelled import labelled_sample
-from topicforge.llm.text import binary_values, doc_key, documents, slices
+from topicforge.llm.text import binary_values, by_row, documents, numbered_rows, only_rows, slices
 from topicforge.runtime import store
 
 SECOND_PERSON = frozenset(
@@ -167,5 +167,6 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """The documents that score below the threshold, with their columns."""
-    kept = toxicity_scores(docs, labels).where(F.col("score") < threshold).select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, doc_key() == F.col("_kept_id"), "left_semi")
+    rows = numbered_rows(docs)
+    model = fit_toxicity(rows, labels)
+    return only_rows(rows, model.scored(toxicity_features(by_row(rows), model.lexicon)).where(F.col("score") < threshold))
