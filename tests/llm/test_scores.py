@@ -142,6 +142,12 @@ def test_repetition_verdict(spark):
     assert rows[4].passage_words == 90 and rows[4].longest_passage == 60
 
 
+def test_passages_in_other_case_are_no_repeats(spark):
+    words = " ".join(f"w{i}" for i in range(40))
+    row = repetition_verdict(_documents(spark, [f"{words} {words.upper()}"])).first()
+    assert (row.n_words, row.n_repeat_words, row.passage_words, row.base_failed, row.kept) == (80, 0, 0, False, True)
+
+
 def test_site_boilerplate_is_relative_to_the_host(spark):
     pages = [(i, f"http://user@A.example:80/{i}", f"<script>x</script><p>Menu</p><div>page {i}<br>once</div>") for i in range(20)]
     pages += [(100 + i, f"https://b.example/{i}", f"<p>Menu</p><p>other {i}</p>" if i == 0 else f"<p>text {i} &amp; more</p>") for i in range(40)]

@@ -4,7 +4,8 @@ The suffixes of a text are sorted by prefix doubling.  Neighbours in that order
 share the longest common prefixes; each interval of such prefixes is a maximal
 repeated passage, and the longest one that starts at a word decides how far
 repetition reaches from there.  All texts of a slice are sorted at once: words
-are numbered by document, so that prefixes never match across documents.
+are numbered by document, so that prefixes never match across documents.  Words
+that differ in case are different ones.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def _measured(texts: list[bytes], shortest_passage: int) -> dict[str, np.ndarray
     for text in texts:
         lines = [line for line in text.split(b"\n") if line and not line.isspace()]
         n_dup_lines.append(len(lines) - len(set(lines)))
-        own = text.lower().split()
+        own = text.split()
         n_words.append(len(own))
         words += own
     doc = np.repeat(np.arange(len(texts)), n_words)
