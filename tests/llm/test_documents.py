@@ -7,12 +7,13 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from topicforge.llm.byte_bpe import PATTERN, decode_documents, encode_documents, merge, read_ranks
 from topicforge.llm.exact_dedup import exact_duplicates, without_duplicates
-from topicforge.llm.ngram_join import near_duplicates, without_near_duplicates
+from topicforge.llm.ngram_join import SLOT_BITS, _prefix, near_duplicates, shingle_sets, without_near_duplicates
 from topicforge.llm.packing import best_filling, fill_windows, pack_documents
 from topicforge.llm.sharding import assign_shards, write_shards
 
@@ -97,6 +98,13 @@ def test_near_duplicates_equal_brute_force(spark, docs, texts, words, percent):
     assert without_near_duplicates(table, words, percent).count() == len(set(component.values()))
 
 
+def test_short_texts_of_very_common_shingles_can_still_be_linked():
+    counts = np.full(1 << SLOT_BITS, 100_000)
+    short, longer = shingle_sets([b"a b c d e f g h", b"a b c d e f g h i"], 5)
+    levels = [_prefix(i, grams, counts, 1.0, 80)[3] for i, grams in enumerate((short, longer))]
+    assert min(levels) <= len(np.intersect1d(short, longer)) == 4
+
+
 def test_shards_are_even_and_keep_equal_texts(spark, docs, texts, scratch):
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.expr("repeat(cast(id % 2500 as string), cast(id % 70 as int))").alias("text"))
     rows = assign_shards(many, shards=8).collect()

@@ -123,8 +123,9 @@ def _prefix(doc_id: int, grams: np.ndarray, counts: np.ndarray, usual: float, pe
     order = np.lexsort((grams, found))
     common = np.maximum(found[order] - usual, 0)
     cost = float(common[:shortest].sum())
-    level = 1 + int(np.log2(1 + cost / 64) / 2)
-    length = min(n, shortest + level - 1)
+    # Similar sets share n - shortest + 1 n-grams at least, so no more may be asked for.
+    level = min(1 + int(np.log2(1 + cost / 64) / 2), n - shortest + 1)
+    length = shortest + level - 1
     keys, blocks = grams[order[:length]], 1 + (common[:length] // BLOCK).astype(np.int64)
     sides = np.full(length, 2)
     for i in np.flatnonzero(blocks > 1):
