@@ -18,6 +18,7 @@ from topicforge.llm.exact_dedup import exact_duplicates
 from topicforge.llm.katz import fit_katz, katz_scores
 from topicforge.llm.ngram_join import near_duplicates
 from topicforge.llm.packing import pack_documents
+from topicforge.llm.phrases import mine_phrases
 from topicforge.llm.quality import quality_scores
 from topicforge.llm.repetition import repetition_verdict
 from topicforge.llm.sharding import assign_shards
@@ -102,3 +103,8 @@ def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which one of the documents with the same text stays: the largest doc_id."""
     return exact_duplicates(_table(spark, folder, "documents"), keep="largest")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_phrases(_table(spark, folder, "documents"))
