@@ -82,7 +82,7 @@ def test_fingerprints_tell_edited_texts_from_others(spark):
     neighbours = spark.createDataFrame([(got[i].a, got[i + 1].a) for i in range(149)], "a string, b string").select(likeness("a", "b")).collect()
     assert np.mean([r[0] for r in neighbours]) < 0.03
     assert [got[i].near for i in (None, 900, 901, 902, 903)] == [1.0, 1.0, 0.0, 1.0, 1.0]
-    assert fit_lexicon(docs.limit(0)) == frozenset()
+    assert len(fit_lexicon(docs.limit(0))) == 0
 
 
 def _repair(turns: list[tuple[str, str]]) -> tuple[int, str, list[tuple[str, str]]]:

@@ -37,8 +37,8 @@ def terms(text: bytes) -> set[bytes]:
     return set(text.translate(TERM_BYTES).split())
 
 
-def fit_lexicon(docs: DataFrame, most_common: float = 0.05, most_terms: int = 1 << 18) -> frozenset[bytes]:
-    """The terms of the chosen band, counted over all documents.
+def fit_lexicon(docs: DataFrame, most_common: float = 0.05, most_terms: int = 1 << 18) -> np.ndarray:
+    """The hashes of the terms of the chosen band, in order, counted over all documents.
 
     They are in two documents at least and in no more than the share
     ``most_common`` of all.  Of these, the ``most_terms`` most common ones make
@@ -53,24 +53,27 @@ def fit_lexicon(docs: DataFrame, most_common: float = 0.05, most_terms: int = 1
                 seen: Counter[bytes] = Counter()
                 for text in texts[a:b]:
                     seen.update(terms(bytes(text)))
-                yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["term", "n"])
+                hashes = word_hashes(list(seen)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(list(seen.values()), pa.int64())], ["term", "n"])
 
-    counts = documents(docs).mapInArrow(count, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counts = documents(docs).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     band = counts.where((F.col("n") >= 2) & (F.col("n") <= most_common * docs.count()))
-    return frozenset(bytes(r.term) for r in band.orderBy(F.desc("n"), "term").limit(most_terms).collect())
+    found = band.orderBy(F.desc("n"), "term").limit(most_terms).select("term").toPandas()
+    return np.sort(found["term"].to_numpy(np.int64).view(np.uint64))
 
 
-def fingerprint_of(text: bytes, lexicon: frozenset[bytes]) -> str:
+def fingerprint_of(text: bytes, lexicon: np.ndarray) -> str:
     """The size of the parts, and the hashes for it and the next smaller ones, in hexadecimal digits.
 
     A text without terms of the lexicon counts with all its terms, and one
     without any term has the fingerprint "-".
     """
-    own = terms(text)
-    kept = own & lexicon or own
-    if not kept:
+    hashes = np.sort(word_hashes(list(terms(text))))
+    if not len(hashes):
         return "-"
-    hashes = np.sort(word_hashes(list(kept)))
+    if len(lexicon):
+        known = lexicon[np.minimum(np.searchsorted(lexicon, hashes), len(lexicon) - 1)] == hashes
+        hashes = hashes[known] if known.any() else hashes
     size = int(len(hashes) - 1).bit_length()
     sums = np.zeros((SIZES, PARTS), dtype=np.uint64)
     for at in range(0, len(hashes), AT_ONCE):
@@ -99,7 +102,7 @@ def likeness_of(one: str | None, other: str | None) -> float | None:
     return float(((x == y) & (x > 0)).sum() / max(1, ((x > 0) | (y > 0)).sum()))
 
 
-def fingerprint(text: str, lexicon: frozenset[bytes]) -> Column:
+def fingerprint(text: str, lexicon: np.ndarray) -> Column:
     """The fingerprint of a text column; null texts are empty.  Equal texts have equal ones."""
     shared = SparkContext.getOrCreate().broadcast(lexicon)
 
