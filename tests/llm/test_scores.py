@@ -44,14 +44,14 @@ def _brute_force_model(texts):
     return lambda h, w: chance.get(h, alone | {"unknown": unknown}).get(w, chance.get(h, {"unknown": unknown})["unknown"])
 
 
-@pytest.mark.parametrize("often", [16, 1 << 18])
-def test_model_scores_equal_brute_force_for_frequent_and_rare_pairs(spark, often):
+@pytest.mark.parametrize(("often", "often_pairs"), [(16, 20), (1 << 18, 0), (1 << 18, 1 << 19)])
+def test_model_scores_equal_brute_force_for_frequent_and_rare_pairs(spark, often, often_pairs):
     rng = random.Random(1)
     texts = [" ".join(f"w{int(rng.paretovariate(0.4)) % 3000}" for _ in range(60)) for _ in range(80)]
     texts += ["seldom together"] * 3
     chance = _brute_force_model(texts)
     test = [*texts[::5], "seldom together", "new w1 seldom w2 new new", ""]
-    rows = sorted(katz_scores(_documents(spark, test), fit_katz(_documents(spark, texts), often=often)).collect())
+    rows = sorted(katz_scores(_documents(spark, test), fit_katz(_documents(spark, texts), often=often, often_pairs=often_pairs)).collect())
     for r, text in zip(rows, test, strict=True):
         tokens = [*text.split(), None]
         assert r.score == pytest.approx(sum(math.log10(chance(h, w)) for h, w in zip([None, *tokens], tokens, strict=False)))

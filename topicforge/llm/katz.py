@@ -8,8 +8,9 @@ the discounts of the known ones leave over.
 
 Counts of all tokens and of all pairs lie in two tables on shared storage.  The
 counts of the most frequent tokens go to every task; rarer tokens are looked up
-by a join.  The pairs are dealt over buckets, as packed arrays: texts send their
-pairs to the buckets and get back what these add to their score.
+by a join.  So do the scores of the most frequent pairs.  The pairs are dealt over
+buckets, as packed arrays: texts send the other pairs to the buckets and get back
+what these add to their score.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def _counted(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = binary_values(batch, "text")
-            for a, b in slices(batch, 16 << 20):
+            for a, b in slices(batch, 4 << 20):
                 keys, n = np.unique(_tokens([bytes(t) for t in texts[a:b]])[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
@@ -123,6 +124,8 @@ class KatzModel:
     often_counts: np.ndarray
     weights: np.ndarray
     openings: np.ndarray
+    often_pairs: np.ndarray  # sorted hashes of the most frequent pairs, and what these add to a score
+    often_gains: np.ndarray
 
     def token_score(self, n: np.ndarray) -> np.ndarray:
         """log10 of the probability of tokens with these counts, without context."""
@@ -158,12 +161,17 @@ def _dealt_pairs(docs: DataFrame, shared, counted: bool) -> DataFrame:
         m = shared.value
         for batch in batches:
             texts, ids = binary_values(batch, "text"), batch.column("doc_id").to_numpy()
-            for a, b in slices(batch, 16 << 20):
+            for a, b in slices(batch, 4 << 20):
                 tokens, doc = _tokens([bytes(t) for t in texts[a:b]])
                 second = m.coded(tokens)
                 first = np.append(m.coded(np.array([END])), second[:-1])  # texts begin after an end
                 place = np.where(second >= RARE, mixed(second), _pair_hashes(first, second)) >> np.uint64(33)
-                bucket = place % np.uint64(m.buckets)
+                bucket, doc_id = place % np.uint64(m.buckets), ids[a:b][doc]
+                if not counted:
+                    rest = _find(m.often_pairs, _pair_hashes(first, second)) < 0
+                    bucket, first, second, doc_id = bucket[rest], first[rest], second[rest], doc_id[rest]
+                if not len(bucket):
+                    continue
                 # Like values next to each other pack well; 21 bits tell all ranks apart, and most hashes.
                 low = np.uint64((1 << 21) - 1)
                 order = np.argsort((bucket << np.uint64(42)) | ((first & low) << np.uint64(21)) | (second & low))
@@ -173,7 +181,7 @@ def _dealt_pairs(docs: DataFrame, shared, counted: bool) -> DataFrame:
                     extra = np.diff(np.append(new, len(first)))
                     bucket, first, second = bucket[new], first[new], second[new]
                 else:
-                    extra = ids[a:b][doc[order]]
+                    extra = doc_id[order]
                 starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
                 ends = np.append(starts[1:], len(bucket))
                 columns = [[_packed(x[i:j]) for i, j in zip(starts, ends, strict=True)] for x in (first, second, extra)]
@@ -223,11 +231,45 @@ def _context_columns(unknown: float) -> dict[str, Column]:
     return {"weight": weight, "opening": F.log10((F.col("n") - free) / (F.col("n") - F.col("freed")) / F.col("n")) - weight}
 
 
-def fit_katz(docs: DataFrame, often: int = 1 << 18) -> KatzModel:
+def _frequent_pairs(pairs: DataFrame, model: KatzModel, shared, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of frequent pairs of frequent tokens, at most ``most`` of them, and what these add to a score."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            for i in range(len(batch)):
+                first, second, n = (_unpacked(batch.slice(i, 1), c) for c in ("first", "second", "extra"))
+                both = (first < RARE) & (second < RARE)
+                yield first[both], second[both], n[both].view(np.int64)
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = sum((np.bincount(np.log2(n).astype(np.int64), minlength=64) for _, _, n in counts(batches)), np.zeros(64, np.int64))
+        yield pa.RecordBatch.from_pydict({"power": range(64), "pairs": found})
+
+    found = pairs.select("size", "first", "second", "extra")
+    by_power = {r.power: r.pairs for r in found.mapInArrow(sizes, "power long, pairs long").groupBy("power").agg(F.sum("pairs").alias("pairs")).collect()}
+    least, kept = 64, 0
+    while least and kept + by_power.get(least - 1, 0) <= most:
+        least, kept = least - 1, kept + by_power.get(least - 1, 0)
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        for first, second, n in counts(batches):
+            often = np.log2(n).astype(np.int64) >= least
+            first, second, n = first[often], second[often], n[often]
+            gain = np.log10(m.discounted(n)) - m.second_scores(second, n) + m.openings[first.astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(_pair_hashes(first, second).view(np.int64)), pa.array(gain)], ["pair", "gain"])
+
+    rows = found.mapInArrow(gains, "pair long, gain double").toPandas()
+    hashes = rows["pair"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return np.append(hashes[order], np.uint64(2**64 - 1)), np.append(rows["gain"].to_numpy(np.float64)[order], 0.0)
+
+
+def fit_katz(docs: DataFrame, often: int = 1 << 18, often_pairs: int = 1 << 19) -> KatzModel:
     """Count the tokens and pairs of all texts and derive the model.
 
-    ``often`` is how many token counts are sent to the tasks (2^21 at most),
-    which changes no result.  Null texts are empty.  Without documents, every
+    ``often`` and ``often_pairs`` are how many token counts (2^21 at most) and
+    pairs are sent to the tasks, which changes no result.  Null texts are empty.  Without documents, every
     token is unknown.
     """
     spark = docs.sparkSession
@@ -242,9 +284,9 @@ def fit_katz(docs: DataFrame, often: int = 1 << 18) -> KatzModel:
     keys, n = top["key"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     order = np.argsort(keys)
     model = KatzModel(
-        None, None, int(spark.conf.get("spark.sql.shuffle.partitions")), total, size.distinct, factors, factors, unknown,
+        None, None, max(int(spark.conf.get("spark.sql.shuffle.partitions")), total >> 21), total, size.distinct, factors, factors, unknown,
         (1 - unknown) / (1 - left) if left < 1 else 1.0, np.append(keys[order], np.uint64(2**64 - 1)), np.append(order, len(n)),
-        np.append(n, 0), np.zeros(len(n) + 1), np.zeros(len(n) + 1),
+        np.append(n, 0), np.zeros(len(n) + 1), np.zeros(len(n) + 1), np.array([2**64 - 1], np.uint64), np.zeros(1),
     )  # fmt: off
     dealt = _dealt_pairs(docs, spark.sparkContext.broadcast(model), counted=True)
     pairs = store(dealt.groupBy("bucket").applyInArrow(_summed_pairs, f"{PAIRS}, small array<long>"), "pair-counts")
@@ -255,6 +297,7 @@ def fit_katz(docs: DataFrame, often: int = 1 << 18) -> KatzModel:
     frequent = sums.where("key >= 0").join(F.broadcast(ranked), "key").select("key", *(c.alias(k) for k, c in _context_columns(unknown).items())).toPandas()
     model.weights[frequent["key"]], model.openings[frequent["key"]] = frequent["weight"], frequent["opening"]
     model.tokens = store(counts.join(sums.where("key < 0"), "key", "left").select("key", "n", *(c.alias(k) for k, c in _context_columns(unknown).items())), "tokens")
+    model.often_pairs, model.often_gains = _frequent_pairs(pairs, model, spark.sparkContext.broadcast(replace(model, tokens=None)), often_pairs)
     model.pairs = pairs
     return model
 
@@ -321,7 +364,8 @@ def katz_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
                 code = m.coded(tokens)
                 seen = code < RARE
                 rank = np.where(seen, code, 0).astype(np.int64)
-                sums = [np.bincount(doc, np.where(seen, x, 0.0), b - a) for x in (1.0, base[rank], each[rank])]
+                pair = m.often_gains[_find(m.often_pairs, _pair_hashes(np.append(m.coded(np.array([END])), code[:-1]), code))]
+                sums = [np.bincount(doc, np.where(seen, x, 0.0), b - a) for x in (1.0, base[rank], each[rank] + pair)]
                 # One row for each document and one for each of its rare tokens.
                 rare = code[~seen].view(np.int64)
                 none = np.zeros(len(rare), dtype=np.int64)
