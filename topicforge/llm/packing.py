@@ -11,9 +11,12 @@ and its place among the pieces of that length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -28,30 +31,75 @@ from topicforge.runtime import store
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>, part int, place long"
 )
-MOST_CACHED = 600_000
-_ids_of_word: dict[bytes, bytes] = {}  # kept between the tasks of a Python worker
-_cached_for: list[int] = []
+MOST_CACHED = 300_000
+# Lower-case Latin letters, after which other ASCII signs than an apostrophe are separate tokens.
+PLAIN = re.compile("([a-z\xdf-\xf6\xf8-\xff]+)([!-&(-/:-@[-`{-~]*)")
 
 
-def _encoder(tokenizer_json: str) -> tuple[dict[bytes, bytes], Callable[[set[bytes]], None]]:
-    """The worker's cache of words' ids, as little-endian 32-bit numbers, and a function that adds new words."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """Ids of words, as little-endian 32-bit numbers.
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    if _cached_for != [hash(tokenizer_json)]:
-        _ids_of_word.clear()
-        _cached_for[:] = [hash(tokenizer_json)]
-
-    def learn(words: set[bytes]) -> None:
-        if len(_ids_of_word) + len(words) > MOST_CACHED:
-            _ids_of_word.clear()
-        new = [w for w in words if w not in _ids_of_word]
-        encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        _ids_of_word.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+    Words that several slices of text had in common stay known, up to
+    ``MOST_CACHED``; as many others are kept until they come up again or are too many.
+    """
 
-    return _ids_of_word, learn
+    def __init__(self, tokenizer_json: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.source = tokenizer_json
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        signs = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.signs = {i: signs.pre_tokenize_str(chr(i))[0][0] for i in range(0xDF, 0x100)}
+        self.often: dict[bytes, bytes] = {}
+        self.new: dict[bytes, bytes] = {}
+
+    def _plain(self, letters: str) -> bytes:
+        """The ids of letters that the tokenizer neither changes nor splits before it merges them."""
+        return array("I", [t.id for t in self.model.tokenize(letters if letters.isascii() else letters.translate(self.signs))]).tobytes()
+
+    def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
+        ids, ends, others = {}, {}, []
+        for word in words:
+            plain = PLAIN.fullmatch(word.decode())
+            if plain is None:
+                others.append(word)
+                continue
+            letters, end = plain[1].encode(), plain[2]
+            if end and end not in ends:
+                ends[end] = array("I", self.tokenizer.encode(end, add_special_tokens=False).ids).tobytes()
+            known = self.often.get(letters) or self.new.get(letters) or ids.get(letters)
+            if known is None:
+                known = ids[letters] = self._plain(plain[1])
+            ids[word] = known + ends[end] if end else known
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, encoded, strict=True))
+        return ids
+
+    def encode(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """The ids of all these words."""
+        ids = {w: self.often[w] for w in words & self.often.keys()}
+        again = {w: self.new.pop(w) for w in words & self.new.keys()}
+        ids.update(again)
+        new = self._encode([w for w in words if w not in ids])
+        ids.update(new)
+        if len(self.often) + len(again) <= MOST_CACHED:
+            self.often.update(again)
+        if len(self.new) + len(new) > MOST_CACHED:
+            self.new.clear()
+        self.new.update(islice(new.items(), MOST_CACHED))
+        return ids
+
+
+_encoders: list[WordEncoder] = []  # the last one, kept between the tasks of a Python worker
+
+
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    if not _encoders or _encoders[0].source != tokenizer_json:
+        _encoders[:] = [WordEncoder(tokenizer_json)]
+    return _encoders[0]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int, with_ids: bool = False) -> DataFrame:
@@ -66,13 +114,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of_word, learn = _encoder(tokenizer_json.value)
+        encoder = _encoder(tokenizer_json.value)
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             texts, doc_ids = binary_values(batch, "text"), batch.column("doc_id").to_pylist()
             for a, b in slices(batch):
                 split = [bytes(t).lower().split() for t in texts[a:b]]
-                learn(set().union(*split))
+                ids_of_word = encoder.encode(set().union(*split))
                 rows = []
                 for doc_id, words in zip(doc_ids[a:b], split, strict=True):
                     data = b"".join(map(ids_of_word.__getitem__, words)) + end
