@@ -43,8 +43,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 4096."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], WORD_BPE), END_ID)
+    """Pack the documents' tokens into sequences of 4096, and return them with their places."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], WORD_BPE), END_ID, with_ids=True)
 
 
 STAGES = [
