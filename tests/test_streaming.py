@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from topicforge.operators.cleaning import StopLists
 from topicforge.operators.corpus import latest_versions
 from topicforge.operators.vocabulary import document_frequency
+from topicforge.plans import online_topics
 from topicforge.sources.reviews import BOOK_REVIEW_SCHEMA
 from topicforge.streaming import review_streams, token_log
 
@@ -80,3 +82,22 @@ def test_stream_restart_neither_loses_nor_repeats(spark, rows, stops, scratch):
     latest = latest_versions(rows.select("review_id", "loaded_at", "review_text")).where(F.col("review_text").isNotNull())
     want = {r["term"]: (r["term_count"], r["doc_freq"]) for r in document_frequency(token_log.clean_deliveries(latest, stops)).collect()}
     assert counts == want
+
+
+def test_vectors_of_a_stream_equal_those_of_a_table(spark, scratch):
+    stops = StopLists(basic=["the"], words=["connect"], lexicon=["connect"])
+    fitted = online_topics.fixed_feature_model(stops, spark.createDataFrame([(i, ["apple", "river", "stone"][i % 2 :]) for i in range(4)], "review_id long, tokens array<string>"))
+    fitted.write().overwrite().save(f"{scratch}/features")
+    texts = ["Apple apple RIVER river connections", "the stone, stone connected", None, "", "River once", "unknown unknown apple apple apple"]
+    start = dt.datetime(2020, 1, 1)
+    rows = [(i % 5, start + dt.timedelta(days=i), t) for i, t in enumerate(texts)]
+    schema = "review_id long, loaded_at timestamp, review_text string"
+    arrivals = spark.createDataFrame(rows, schema)
+    for some in (rows[:3], rows[3:]):  # stopped and started again
+        spark.createDataFrame(some, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        review_streams.run_vector_stream(spark, f"{scratch}/in", f"{scratch}/features", f"{scratch}/out", f"{scratch}/progress")
+    got = {r.review_id: (r.term_ids, r.counts) for r in review_streams.current_vectors(spark, f"{scratch}/out").collect()}
+    latest = arrivals.where("review_text is not null and not (review_id = 0 and loaded_at < '2020-01-03')")
+    table = PipelineModel.load(f"{scratch}/features").transform(latest).collect()
+    assert got == {r.review_id: ([int(i) for i in r.features.indices], [int(c) for c in r.features.values]) for r in table}
+    assert set(got) == {0, 1, 3, 4} and got[0][1] == [3] and got[4] == ([], [])

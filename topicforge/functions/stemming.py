@@ -25,6 +25,8 @@ candidate suffix of that step.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,74 +104,85 @@ def _suffix_rules(w: Column, n: Column, p: Column, rules, cond) -> Column:
     return expr.otherwise(w)
 
 
-def _build_steps() -> list[tuple]:
+def _step_builders(col: Callable[[str], Column] = F.col) -> list[Callable[[], tuple]]:
     """The ordered column assignments that carry a word through the algorithm.
 
     Each entry is one projection of (name, expression) pairs computed from the
     columns before it; the word being stemmed is ``_w``, with its
     length ``_n`` and consonant/vowel pattern ``_p`` recomputed after every
     change, so each step reads them instead of re-deriving them per rule.
+    ``col`` finds a column by name.  An entry is built when it is called.
     """
-    w, n, p = F.col("_w"), F.col("_n"), F.col("_p")
-    steps: list[tuple] = []
+    w, n, p = col("_w"), col("_n"), col("_p")
+    steps: list[Callable[[], tuple]] = []
 
     def with_pattern() -> None:
-        steps.append(("_n", F.length("_w"), "_p", cv_pattern(F.col("_w"))))
+        steps.append(lambda: ("_n", F.length(w), "_p", cv_pattern(w)))
 
     with_pattern()
     # Step 1a: plurals.
-    steps.append(("_w", F.when(w.endswith("sses"), _left(w, n, 2))
-                  .when(w.endswith("ies"), _left(w, n, 2))
-                  .when(w.endswith("s") & ~w.endswith("ss"), _left(w, n, 1))
-                  .otherwise(w)))
+    steps.append(lambda: ("_w", F.when(w.endswith("sses"), _left(w, n, 2))
+                          .when(w.endswith("ies"), _left(w, n, 2))
+                          .when(w.endswith("s") & ~w.endswith("ss"), _left(w, n, 1))
+                          .otherwise(w)))
     with_pattern()
     # Step 1b: -eed, -ed, -ing.  _cut is the number of characters removed;
     # _fix marks that -ed or -ing went and the stem may need repair.
-    steps.append(("_cut", F.when(w.endswith("eed"), F.when(_m_gt0(_prefix(p, n, 3)), F.lit(1)).otherwise(F.lit(0)))
-                  .when(w.endswith("ed"), F.when(_prefix(p, n, 2).contains("v"), F.lit(2)).otherwise(F.lit(0)))
-                  .when(w.endswith("ing"), F.when(_prefix(p, n, 3).contains("v"), F.lit(3)).otherwise(F.lit(0)))
-                  .otherwise(F.lit(0))))
-    steps.append(("_fix", F.col("_cut") >= 2))
-    steps.append(("_w", F.substring(w, F.lit(1), n - F.col("_cut")), "_p", F.substring(p, F.lit(1), n - F.col("_cut"))))
-    steps.append(("_n", F.length("_w")))
-    repaired = (
-        F.when(w.endswith("at") | w.endswith("bl") | w.endswith("iz"), F.concat(w, F.lit("e")))
-        .when(_doublec(w, p) & ~F.substring(w, -1, 1).isin("l", "s", "z"), _left(w, n, 1))
-        .when(_doublec(w, p), w)
-        .when(_m_eq1(p) & (n >= 3) & _ends_cvc(w, p), F.concat(w, F.lit("e")))
-        .otherwise(w)
-    )
-    steps.append(("_w", F.when(F.col("_fix"), repaired).otherwise(w)))
+    steps.append(lambda: ("_cut", F.when(w.endswith("eed"), F.when(_m_gt0(_prefix(p, n, 3)), F.lit(1)).otherwise(F.lit(0)))
+                          .when(w.endswith("ed"), F.when(_prefix(p, n, 2).contains("v"), F.lit(2)).otherwise(F.lit(0)))
+                          .when(w.endswith("ing"), F.when(_prefix(p, n, 3).contains("v"), F.lit(3)).otherwise(F.lit(0)))
+                          .otherwise(F.lit(0))))
+    steps.append(lambda: ("_fix", col("_cut") >= 2))
+    steps.append(lambda: ("_w", F.substring(w, F.lit(1), n - col("_cut")), "_p", F.substring(p, F.lit(1), n - col("_cut"))))
+    steps.append(lambda: ("_n", F.length(w)))
+
+    def repaired() -> Column:
+        return (
+            F.when(w.endswith("at") | w.endswith("bl") | w.endswith("iz"), F.concat(w, F.lit("e")))
+            .when(_doublec(w, p) & ~F.substring(w, -1, 1).isin("l", "s", "z"), _left(w, n, 1))
+            .when(_doublec(w, p), w)
+            .when(_m_eq1(p) & (n >= 3) & _ends_cvc(w, p), F.concat(w, F.lit("e")))
+            .otherwise(w)
+        )
+
+    steps.append(lambda: ("_w", F.when(col("_fix"), repaired()).otherwise(w)))
     with_pattern()
     # Step 1c: final y becomes i when the stem has a vowel.
-    steps.append(("_w", F.when(w.endswith("y") & _prefix(p, n, 1).contains("v"),
-                               F.concat(_left(w, n, 1), F.lit("i"))).otherwise(w)))
+    steps.append(lambda: ("_w", F.when(w.endswith("y") & _prefix(p, n, 1).contains("v"),
+                                       F.concat(_left(w, n, 1), F.lit("i"))).otherwise(w)))
     with_pattern()
     # Steps 2 and 3: double and single suffixes, m > 0.
-    steps.append(("_w", _suffix_rules(w, n, p, STEP2_RULES, _m_gt0)))
+    steps.append(lambda: ("_w", _suffix_rules(w, n, p, STEP2_RULES, _m_gt0)))
     with_pattern()
-    steps.append(("_w", _suffix_rules(w, n, p, STEP3_RULES, _m_gt0)))
+    steps.append(lambda: ("_w", _suffix_rules(w, n, p, STEP3_RULES, _m_gt0)))
     with_pattern()
     # Step 4: remove a suffix when m > 1; -ion only after s or t.
-    step4 = None
-    for suffix in STEP4_SUFFIXES:
-        drop = len(suffix)
-        cond = _m_gt1(_prefix(p, n, drop))
-        if suffix == "ion":
-            cond = cond & F.substring(w, -4, 1).isin("s", "t") & (n >= 4)
-        branch = F.when(cond, _left(w, n, drop)).otherwise(w)
-        step4 = F.when(w.endswith(suffix), branch) if step4 is None else step4.when(w.endswith(suffix), branch)
-    steps.append(("_w", step4.otherwise(w)))
+    def without_suffix() -> Column:
+        step4 = None
+        for suffix in STEP4_SUFFIXES:
+            drop = len(suffix)
+            cond = _m_gt1(_prefix(p, n, drop))
+            if suffix == "ion":
+                cond = cond & F.substring(w, -4, 1).isin("s", "t") & (n >= 4)
+            branch = F.when(cond, _left(w, n, drop)).otherwise(w)
+            step4 = F.when(w.endswith(suffix), branch) if step4 is None else step4.when(w.endswith(suffix), branch)
+        return step4.otherwise(w)
+
+    steps.append(lambda: ("_w", without_suffix()))
     with_pattern()
     # Step 5a: final e; step 5b: ll -> l.  Both measure the word as it was
     # before 5a, so that measure is kept first.
-    steps.append(("_mgt1", _m_gt1(p)))
-    prefix_p, prefix_w = _prefix(p, n, 1), _left(w, n, 1)
-    drop_e = w.endswith("e") & (
-        _m_gt1(prefix_p) | (_m_eq1(prefix_p) & ~((n >= 4) & _ends_cvc(prefix_w, prefix_p)))
-    )
-    steps.append(("_w", F.when(drop_e, prefix_w).otherwise(w)))
-    steps.append(("_w", F.when(w.endswith("ll") & F.col("_mgt1"), _left(w, F.length(w), 1)).otherwise(w)))
+    steps.append(lambda: ("_mgt1", _m_gt1(p)))
+
+    def without_e() -> Column:
+        prefix_p, prefix_w = _prefix(p, n, 1), _left(w, n, 1)
+        drop_e = w.endswith("e") & (
+            _m_gt1(prefix_p) | (_m_eq1(prefix_p) & ~((n >= 4) & _ends_cvc(prefix_w, prefix_p)))
+        )
+        return F.when(drop_e, prefix_w).otherwise(w)
+
+    steps.append(lambda: ("_w", without_e()))
+    steps.append(lambda: ("_w", F.when(w.endswith("ll") & col("_mgt1"), _left(w, F.length(w), 1)).otherwise(w)))
     return steps
 
 
@@ -183,7 +196,7 @@ def _steps() -> list[tuple]:
     key = id(SparkContext._active_spark_context)
     if key not in _STEP_CACHE:
         _STEP_CACHE.clear()
-        _STEP_CACHE[key] = _build_steps()
+        _STEP_CACHE[key] = [build() for build in _step_builders()]
     return _STEP_CACHE[key]
 
 
@@ -200,3 +213,31 @@ def stem_terms(df: DataFrame, term_col: str = "term", stem_col: str = "stem") ->
     # Words of one or two characters are left alone.
     out = out.withColumn(stem_col, F.when(F.length(src) <= 2, src).otherwise(F.col("_w")))
     return out.drop("_w", "_n", "_p", "_cut", "_fix", "_mgt1")
+
+
+STATE = ("_w", "_n", "_p", "_cut", "_fix", "_mgt1")
+
+
+def drop_by_stem(tokens: Column, stems: list[str]) -> Column:
+    """Remove the tokens whose Porter stem is one of ``stems`` (a bounded list), within each row.
+
+    Every step goes over the whole array and hands its results to the next one,
+    so the expression stays small.  It needs no table of distinct terms and thus
+    no job of its own, which suits single documents and streams; for whole
+    corpora stemming distinct terms once costs far less.
+    """
+    first = {"_n": F.lit(0), "_p": F.lit(""), "_cut": F.lit(0), "_fix": F.lit(False), "_mgt1": F.lit(False)}
+    state = F.transform(tokens, lambda t: F.struct(t.alias("_t"), t.alias("_w"), *(value.alias(name) for name, value in first.items())))
+
+    def step(i: int) -> Callable[[Column], Column]:
+        def apply(s: Column) -> Column:
+            changes = _step_builders(s.getField)[i]()
+            new = dict(zip(changes[0::2], changes[1::2], strict=True))
+            return F.struct(s["_t"].alias("_t"), *(new.get(name, s[name]).alias(name) for name in STATE))
+
+        return apply
+
+    for i in range(len(_steps())):
+        state = F.transform(state, step(i))
+    kept = F.filter(state, lambda s: ~F.when(F.length(s["_t"]) <= 2, s["_t"]).otherwise(s["_w"]).isin(stems))
+    return F.transform(kept, lambda s: s["_t"])

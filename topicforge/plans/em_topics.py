@@ -60,8 +60,8 @@ def em_run(
 
 
 def document_ids(train: DataFrame) -> DataFrame:
-    """(doc_idx, lda_id): the ids the EM fit gave the rows of its checkpointed input."""
-    return train.select("doc_idx", F.monotonically_increasing_id().alias("lda_id"))
+    """(doc_idx, line_no, lda_id): the ids the EM fit gave the rows of its checkpointed input."""
+    return train.select("doc_idx", "line_no", F.monotonically_increasing_id().alias("lda_id"))
 
 
 def ranked_top_terms(model, spark: SparkSession, n: int = TERMS_PER_TOPIC) -> DataFrame:

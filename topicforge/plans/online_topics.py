@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import keyword_only
-from pyspark.ml import Pipeline, Transformer
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
@@ -21,12 +21,14 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicforge.functions.stemming import drop_by_stem
+from topicforge.functions.text import filter_stop_tokens
 from topicforge.functions.vectors import vector_indices, vector_values
 from topicforge.operators import topics
-from topicforge.operators.cleaning import StopLists, clean_lenient
+from topicforge.operators.cleaning import StopLists, clean_lenient, lenient_pre_tokens
 from topicforge.operators.corpus import REVIEW_SEED, hash_split
 from topicforge.operators.topics import TopicModel
-from topicforge.operators.vectorize import count_vectors, with_vector
+from topicforge.operators.vectorize import count_vectors, vectorizer, vocabulary_terms, with_vector
 from topicforge.plans import tables
 from topicforge.plans.reviews import (
     cleaned_token_table,
@@ -299,7 +301,8 @@ class ReviewCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadabl
 
     Holds the stop lists only.  Which words are blocked by their stem is found
     for the documents at hand, so inflected forms that no earlier document had
-    are removed as well.
+    are removed as well: for a table by stemming its distinct terms once, for a
+    stream by stemming the words of each row.  A null text has no tokens.
     """
 
     basic = Param(Params._dummy(), "basic", "basic stop words", TypeConverters.toListString)
@@ -313,7 +316,10 @@ class ReviewCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadabl
     def _transform(self, dataset: DataFrame) -> DataFrame:
         stops = StopLists(self.getOrDefault("basic"), [], self.getOrDefault("lexicon"))
         text, out = self.getInputCol(), self.getOutputCol()
-        cleaned = clean_lenient(dataset.withColumn("_text", F.col(text)), stops, text_col="_text")
+        if dataset.isStreaming:
+            tokens = filter_stop_tokens(lenient_pre_tokens(F.coalesce(text, F.lit("")), stops), stops.lexicon)
+            return dataset.withColumn(out, drop_by_stem(tokens, stops.lexicon))
+        cleaned = clean_lenient(dataset.withColumn("_text", F.coalesce(text, F.lit(""))), stops, text_col="_text")
         return cleaned.withColumnRenamed("tokens", out)
 
 
@@ -327,6 +333,18 @@ def feature_model(stops: StopLists) -> Pipeline:
     )
 
 
+def fixed_feature_model(stops: StopLists, tokens: DataFrame) -> PipelineModel:
+    """Cleaning and vectorising over the pruned vocabulary of some cleaned reviews, ready to save and reuse.
+
+    Counts below MIN_TERM_FREQ within a review are dropped.
+    """
+    terms = vocabulary_terms(pruned_vocabulary_from(tokens))
+    if not terms:
+        raise ValueError("there is no vocabulary of a size that tasks can hold")
+    cleaner = ReviewCleaner(inputCol="review_text", outputCol="clean", basic=stops.basic, lexicon=stops.lexicon)
+    return PipelineModel([cleaner, vectorizer(terms, "clean", float(MIN_TERM_FREQ))])
+
+
 def feature_model_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit cleaning and vectorising on the train reviews and apply them to the held-out ones.
 

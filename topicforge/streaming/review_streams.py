@@ -10,10 +10,12 @@ neither loses nor repeats deliveries.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topicforge.functions.vectors import vector_indices, vector_values
 from topicforge.operators import topics
 from topicforge.operators.cleaning import StopLists
 from topicforge.operators.topics import TopicModel
@@ -24,6 +26,7 @@ from topicforge.sources.reviews import BOOK_REVIEW_SCHEMA
 from topicforge.streaming import token_log
 
 SCORE_SCHEMA = "review_id bigint, loaded_at timestamp, topic_mix array<double>, deleted boolean"
+VECTOR_SCHEMA = "review_id bigint, loaded_at timestamp, deleted boolean, term_ids array<int>, counts array<bigint>"
 DELTA_SCHEMA = "term string, term_count bigint, doc_freq bigint"
 
 
@@ -161,6 +164,32 @@ def current_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest_versions(changes).where(~F.col("deleted")).select("review_id", "loaded_at", "topic_mix")
 
 
+# ---------------------------------------------------------------- vectors
+
+
+def run_vector_stream(
+    spark: SparkSession, source_dir: str, features_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1
+) -> StreamingQuery:
+    """Turn arriving reviews into vectors with a saved cleaning and vectorising unit, until caught up.
+
+    The unit works row by row, so the rows go straight to the file sink, which
+    writes each of them once, also after a stop.
+    """
+    rows = review_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger).select("review_id", "loaded_at", "review_text")
+    vectors = PipelineModel.load(features_dir).transform(rows)
+    out = vectors.select(
+        "review_id", "loaded_at", F.col("review_text").isNull().alias("deleted"),
+        vector_indices(F.col("features")).alias("term_ids"), vector_values(F.col("features")).cast("array<bigint>").alias("counts"),
+    )
+    query = out.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start(table_dir)
+    query.awaitTermination()
+    return query
+
+
+def current_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(review_id, loaded_at, term_ids, counts): the vector of each review's latest delivery, if that has a text."""
+    return latest_versions(spark.read.schema(VECTOR_SCHEMA).parquet(table_dir)).where(~F.col("deleted")).drop("deleted")
+
 
 # Reference SQL (DuckDB): once every delivery has been read, the streams equal the batch jobs.
 STREAM_CLEAN_REVIEWS_SQL = CURRENT_TOKENS_SQL
