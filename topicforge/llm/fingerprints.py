@@ -22,12 +22,14 @@ import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from topicforge.llm.text import binary_values, documents, mixed, slices, text_bytes, word_hashes
 
 PARTS, SIZES = 64, 4
 AT_ONCE = 1 << 14
-SEEDS = mixed(np.arange(1, PARTS + 1, dtype=np.uint64))[:, None]
+MOST_RECENT = 30_000
+SEEDS = mixed(np.arange(1, PARTS + 1, dtype=np.uint64))[:, None] | np.uint64(1)
 # A-Z in lower case; other ASCII characters than letters and digits separate terms.
 TERM_BYTES = bytes(ord(chr(i).lower()) if i > 127 or chr(i).isalnum() else 32 for i in range(128)) + bytes(range(128, 256))
 
@@ -78,13 +80,29 @@ def fingerprint_of(text: bytes, lexicon: np.ndarray) -> str:
     sums = np.zeros((SIZES, PARTS), dtype=np.uint64)
     for at in range(0, len(hashes), AT_ONCE):
         some = hashes[at : at + AT_ONCE]
-        draw, value = mixed(some ^ SEEDS), mixed(some)
-        for i in range(SIZES):  # part s of size i holds the terms whose draw for s begins with this many zero bits
-            sums[i] += np.where(draw <= np.uint64((1 << 64 - size - i) - 1), value, np.uint64(0)).sum(axis=1, dtype=np.uint64)
+        draws = some * SEEDS  # part s of size i holds the terms whose draw for s begins with this many zero bits
+        part, term = np.nonzero(draws <= np.uint64((1 << 64 - size) - 1))
+        draw, value = draws[part, term], mixed(some[term])
+        for i in range(SIZES):
+            inside = draw <= np.uint64((1 << max(0, 64 - size - i)) - 1)
+            np.add.at(sums[i], part[inside], value[inside])
     short = np.where(sums == 0, 0, np.maximum(mixed(sums) >> np.uint64(48), 1)).astype(">u2")
     return f"{size:02x}{short.tobytes().hex()}"
 
 
+_recent: dict[bytes, str] = {}  # fingerprints by lexicon and text, kept between the batches of a Python worker
+
+
+def _remembered(text: bytes, lexicon: np.ndarray, name: bytes) -> str:
+    """The fingerprint of a text, worked out once for copies that follow soon."""
+    key = name + xxh3_128_digest(text)
+    if key not in _recent:
+        if len(_recent) >= MOST_RECENT:
+            _recent.clear()
+        _recent[key] = fingerprint_of(text, lexicon)
+    return _recent[key]
+
+
 def likeness_of(one: str | None, other: str | None) -> float | None:
     """The share of equal hashes of two fingerprints among those of parts in which either text has terms."""
     if one is None or other is None:
@@ -104,10 +122,10 @@ def likeness_of(one: str | None, other: str | None) -> float | None:
 
 def fingerprint(text: str, lexicon: np.ndarray) -> Column:
     """The fingerprint of a text column; null texts are empty.  Equal texts have equal ones."""
-    shared = SparkContext.getOrCreate().broadcast(lexicon)
+    shared, name = SparkContext.getOrCreate().broadcast(lexicon), xxh3_128_digest(lexicon.tobytes())
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint_of(t, shared.value) for t in texts.to_pylist()], pa.string())
+        return pa.array([_remembered(t, shared.value, name) for t in texts.to_pylist()], pa.string())
 
     return F.arrow_udf(fingerprints, "string")(text_bytes(text))
 
