@@ -31,7 +31,7 @@ def _phrases(rows: list[tuple], longest: int, fewest: int, best: int) -> set[tup
     inner = {
         (lang, p[i:j]) for (lang, p), n in found.items() for i in range(len(p)) for j in range(i + 1, len(p) + 1)
         if j - i < len(p) and n >= found[lang, p[i:j]]
-    }
+    }
     by_lang: dict[str, list] = {}
     for (lang, p), a in found.items():
         if len(p) > 1 and (lang, p) not in inner:

@@ -107,7 +107,7 @@ def _described(rows: DataFrame) -> DataFrame:
     turns = _turns(rows).select(
         "conv_id", "turn", "content", (words == "").alias("blank"), cut.alias("cut"),
         F.when(initial == "s", 0).when(initial == "u", 1).when(initial == "a", 2).otherwise(3).alias("role"),
-    )
+    )
     seen = F.expr("row_number() OVER (PARTITION BY conv_id, content ORDER BY turn)") > 1
     fault = F.when(F.col("blank"), 2).when(F.col("seen"), 3).otherwise(F.col("cut"))
     return store(turns.withColumn("seen", seen).select("conv_id", "turn", "content", "role", fault.alias("fault")), "turns")

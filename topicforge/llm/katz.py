@@ -200,7 +200,7 @@ def _summed_pairs(table: pa.Table) -> pa.Table:
     return pa.table({
         "bucket": table.column("bucket").slice(0, 1), "size": [len(n)], "first": [_packed(first[at])],
         "second": [_packed(second[at])], "extra": [_packed(n)], "small": [small.tolist()],
-    })
+    })
 
 
 def _context_sums(pairs: DataFrame, shared) -> DataFrame:
@@ -287,7 +287,7 @@ def fit_katz(docs: DataFrame, often: int = 1 << 18, often_pairs: int = 1 << 19)
         None, None, max(int(spark.conf.get("spark.sql.shuffle.partitions")), total >> 21), total, size.distinct, factors, factors, unknown,
         (1 - unknown) / (1 - left) if left < 1 else 1.0, np.append(keys[order], np.uint64(2**64 - 1)), np.append(order, len(n)),
         np.append(n, 0), np.zeros(len(n) + 1), np.zeros(len(n) + 1), np.array([2**64 - 1], np.uint64), np.zeros(1),
-    )  # fmt: off
+    )
     dealt = _dealt_pairs(docs, spark.sparkContext.broadcast(model), counted=True)
     pairs = store(dealt.groupBy("bucket").applyInArrow(_summed_pairs, f"{PAIRS}, small array<long>"), "pair-counts")
     small = pairs.agg(*(F.sum(F.col("small")[r]).alias(str(r)) for r in range(MOST_DISCOUNTED + 2))).first()
@@ -330,7 +330,7 @@ def _pair_gains(docs: DataFrame, model: KatzModel, shared) -> DataFrame:
             "n_known": none,
             "base_score": none.astype(np.float64),
             "score": np.append(np.bincount(which, value, len(ids)), np.zeros(int(rare.sum()))),
-        })
+        })
 
     dealt = _dealt_pairs(docs, shared, counted=False)
     return dealt.groupBy("bucket").cogroup(model.pairs.drop("small").groupBy("bucket")).applyInArrow(gains, FOUND)
@@ -378,7 +378,7 @@ def katz_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
                     "n_known": np.append(sums[0].astype(np.int64), none),
                     "base_score": np.append(sums[1], none),
                     "score": np.append(sums[2], none),
-                })
+                })
 
     found = documents(docs).mapInArrow(score, FOUND).union(_pair_gains(docs, model, shared)).join(model.tokens, "key", "left")
     n = F.coalesce("n", F.lit(0))

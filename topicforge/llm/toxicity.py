@@ -94,7 +94,7 @@ def _features(text: bytes, lexicon: dict[bytes, float]) -> tuple[float, ...]:
     return (
         np.log1p(len(words)), len(hits), len(set(hits)), len(hits) / n, sum(map(lexicon.__getitem__, hits)), near / n, hidden,
         capitals / chars, text.count(b"!") / chars, signs / chars, disguised / n,
-    )  # fmt: off
+    )
 
 
 def toxicity_features(docs: DataFrame, lexicon: dict[bytes, float]) -> DataFrame:
