@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from topicforge.plans import corpus_stats, products, reviews
+from topicforge.plans import corpus_stats, products, review_texts, reviews
 
 TABLES = ["book_reviews", "product_reviews", "stop_terms", "libsvm_rows", "count_lines"]
 
@@ -46,6 +46,7 @@ CASES = [
     ("export_token_lines", products.export_token_lines, products.EXPORT_TOKEN_LINES_SQL),
     ("export_vocabulary", products.export_vocabulary, products.EXPORT_VOCABULARY_SQL),
     ("tfidf_vectors", products.tfidf_vectors, products.TFIDF_VECTORS_SQL),
+    ("typed_product_reviews", review_texts.typed_product_reviews, review_texts.TYPED_PRODUCT_REVIEWS_SQL),
 ]
 
 

@@ -180,7 +180,7 @@ def run_vector_stream(
     out = vectors.select(
         "review_id", "loaded_at", F.col("review_text").isNull().alias("deleted"),
         vector_indices(F.col("features")).alias("term_ids"), vector_values(F.col("features")).cast("array<bigint>").alias("counts"),
-    )
+    )
     query = out.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start(table_dir)
     query.awaitTermination()
     return query
