@@ -11,6 +11,7 @@ from topicforge.functions.formatting import double_text
 from topicforge.operators import topics
 from topicforge.operators.reports import matrix_report_lines, topic_report_lines
 from topicforge.operators.topics import TopicModel
+from topicforge.runtime import TooLargeError
 
 FRUIT = ["apple", "pear", "plum", "kiwi"]
 TOOLS = ["bolt", "gear", "lever", "screw"]
@@ -175,3 +176,17 @@ def test_umass_coherence_matches_brute_force(spark):
                 want += math.log((both + 1) / sum(1 for s in sets if ws[l] in s))
         assert got[t][0] == 3
         assert got[t][1] == pytest.approx(want, rel=1e-12)
+
+
+def test_em_topics_need_no_matrix_on_the_driver(spark, em, data, monkeypatch):
+    monkeypatch.setattr(topics, "DRIVER_MATRIX_SHARE", 0.0)
+    size = int(em.vocabSize())
+    assert int(topics.fit_em(data, size, k=2, max_iter=2, seed=1).getK()) == 2
+    matrix = em.topicsMatrix().toArray()
+    rows = topics.topic_term_table(em, spark).collect()
+    assert {(r.topic, r.term_id) for r in rows} == {(t, w) for t in range(matrix.shape[1]) for w in range(size)} and len(rows) == matrix.size
+    for r in rows:
+        assert r.weight == pytest.approx(matrix[r.term_id, r.topic])
+        assert r.prob == pytest.approx(matrix[r.term_id, r.topic] / matrix[:, r.topic].sum())
+    with pytest.raises(TooLargeError):
+        topics.scoring_model(em, spark)

@@ -38,7 +38,7 @@ from topicforge.operators.lexicon import (
     stem_blocked_terms,
     stop_words,
 )
-from topicforge.runtime import TooLargeError, collect_bounded
+from topicforge.runtime import TooLargeError, collect_bounded, store
 
 
 @dataclass(frozen=True)
@@ -112,12 +112,15 @@ def clean_lenient(
     """Replace ``text_col`` by ordered token lists ('tokens') after lenient cleaning.
 
     ``raw_texts`` (one column named like ``text_col``) may be given as a
-    cheaper superset source of candidate terms, such as the raw table before
-    de-duplication.
+    superset source of candidate terms that is cheap to read, such as the raw
+    table before de-duplication.  Without it, the tokens are stored before the
+    stop-token filter, and both the terms and the result are taken from there.
     """
     pre = reviews.withColumn("tokens", lenient_pre_tokens(F.col(text_col), stops)).drop(text_col)
     candidates = None
-    if raw_texts is not None:
+    if raw_texts is None:
+        pre = store(pre, "split-tokens")
+    else:
         candidates = raw_texts.select(F.explode(lenient_pre_tokens(F.col(text_col), stops)).alias("term"))
     return remove_stemmed_stop_tokens(pre, key, "tokens", stops, candidates)
 

@@ -5,7 +5,8 @@ and expectation-maximisation (``DistributedLDAModel``).  This module adds what
 a data team needs around them:
 
 * a fixed, checkpointed input partitioning, so a seed reproduces a fit;
-* a size check of the V x k topic matrix, which Spark keeps on the driver;
+* a size check of the V x k topic matrix wherever Spark keeps it on the driver
+  (an EM model does so only once it is turned into a scoring model);
 * tables instead of driver objects: the topic-term matrix, top terms,
   per-document mixtures and likelihood metrics are DataFrames;
 * a saved bundle that keeps the model together with its vocabulary and the
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicforge.operators.vectorize import with_vector
-from topicforge.runtime import TooLargeError, checkpoint_root, materialize
+from topicforge.runtime import TooLargeError, checkpoint_root, materialize, new_work_dir, store
 
 # Share of the driver's memory the dense V x k topic matrix may take (Spark
 # holds it there, and a few copies exist while fitting and describing).
@@ -44,9 +45,7 @@ def _memory_bytes(text: str) -> int:
 
 
 def check_topic_matrix_fits(spark: SparkSession, vocab_size: int, k: int) -> None:
-    """Fail before fitting when there is no vocabulary or the dense topic matrix would not fit the driver."""
-    if vocab_size <= 0:
-        raise ValueError("the vocabulary is empty; there is nothing to fit a topic model on")
+    """Fail if the dense topic matrix would not fit the driver."""
     conf = spark.sparkContext.getConf().get("spark.driver.memory", None)
     budget = (_memory_bytes(conf) if conf else _DEFAULT_DRIVER_BYTES) * DRIVER_MATRIX_SHARE
     needed = 8 * 4 * vocab_size * k
@@ -57,6 +56,11 @@ def check_topic_matrix_fits(spark: SparkSession, vocab_size: int, k: int) -> Non
         )
 
 
+def check_vocabulary(vocab_size: int) -> None:
+    if vocab_size <= 0:
+        raise ValueError("the vocabulary is empty; there is nothing to fit a topic model on")
+
+
 def fit_input(vectors: DataFrame, key: str, size: int, num_partitions: int | None = None) -> DataFrame:
     """Vectors laid out for a reproducible fit: hash-partitioned and sorted by key, then checkpointed.
 
@@ -81,6 +85,7 @@ def fit_online(
     topic_concentration: float | None = None,
 ) -> LocalLDAModel:
     """Online variational Bayes LDA on ``data.features``."""
+    check_vocabulary(vocab_size)
     check_topic_matrix_fits(data.sparkSession, vocab_size, k)
     lda = LDA(
         k=k,
@@ -114,9 +119,13 @@ def fit_em(
     doc_concentration: float | None = None,
     topic_concentration: float | None = None,
 ) -> DistributedLDAModel:
-    """Expectation-maximisation LDA on ``data.features``, checkpointing every few iterations."""
+    """Expectation-maximisation LDA on ``data.features``, checkpointing every few iterations.
+
+    The term weights stay on the executors, so the vocabulary may be larger
+    than a driver's matrix.
+    """
     check_em_priors(doc_concentration, topic_concentration)
-    check_topic_matrix_fits(data.sparkSession, vocab_size, k)
+    check_vocabulary(vocab_size)
     checkpoint_root(data.sparkSession)
     lda = LDA(
         k=k,
@@ -133,13 +142,34 @@ def fit_em(
     return lda.fit(data)
 
 
+def scoring_model(model: DistributedLDAModel, spark: SparkSession) -> LocalLDAModel:
+    """Turn an EM model into one that scores unseen documents; its topic matrix must fit the driver."""
+    check_topic_matrix_fits(spark, int(model.vocabSize()), int(model.getK()))
+    return model.toLocal()
+
+
+def _em_topic_terms(model: DistributedLDAModel, spark: SparkSession) -> DataFrame:
+    """topic_term_table of an EM model, from the term weights that it saves (terms have ids below 0)."""
+    path = new_work_dir(spark, "em-weights")
+    model.save(path)
+    saved = spark.read.parquet(f"{path}/oldModel/data/topicCounts").where("id < 0")
+    weights = saved.select((-1 - F.col("id")).alias("term_id"), vector_to_array("topicWeights").alias("_w"))
+    none = F.array_repeat(F.lit(0.0), int(model.getK()))  # for terms that no training document has
+    every = spark.range(int(model.vocabSize())).withColumnRenamed("id", "term_id").join(weights, "term_id", "left")
+    table = store(every.select(F.posexplode(F.coalesce("_w", none)).alias("topic", "weight"), F.col("term_id").cast("int")), "em-topic-terms")
+    totals = table.groupBy("topic").agg(F.sum("weight").alias("_total"))
+    return table.join(F.broadcast(totals), "topic").select("topic", "term_id", "weight", (F.col("weight") / F.col("_total")).alias("prob"))
+
+
 def topic_term_table(model, spark: SparkSession) -> DataFrame:
     """(topic, term_id, weight, prob): the raw topic-term weights and their per-topic shares.
 
-    For EM the weights are expected term counts; for the online optimiser
-    they are the variational parameters.  The matrix is model-sized and
-    already on the driver; it is handed to Spark as Arrow columns.
+    For EM the weights are expected term counts, read from the executors'
+    tables.  For the online optimiser they are the variational parameters,
+    whose matrix is already on the driver and goes to Spark as Arrow columns.
     """
+    if isinstance(model, DistributedLDAModel):
+        return _em_topic_terms(model, spark)
     matrix = model.topicsMatrix().toArray()
     terms, k = matrix.shape
     columns = {

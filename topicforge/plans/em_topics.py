@@ -126,7 +126,7 @@ def train_em_topics(spark: SparkSession, folder: str) -> DataFrame:
 def em_scoring_model(spark: SparkSession, folder: str) -> DataFrame:
     """Convert the EM fit to a scoring model and describe it: 5 heaviest terms per topic."""
     run = em_run(spark, folder)
-    local = run.model.toLocal()
+    local = topics.scoring_model(run.model, spark)
     top = topics.heaviest_terms(local, 5)
     return top.groupBy("topic").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "term_id", "weight"))), lambda s: s["term_id"]).alias("term_ids"),
@@ -163,7 +163,7 @@ def topic_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_em(spark: SparkSession, run: EmRun, model_dir: str) -> DataFrame:
     """Score the test vectors with the saved EM model turned into a scoring model."""
     loaded = TopicModel.load(spark, model_dir)
-    local = loaded.model.toLocal()
+    local = topics.scoring_model(loaded.model, spark)
     topics.check_width(local, run.size)
     test = materialize(with_vector(read_split(spark, run.splits, "test"), run.size, "features"))
     topics.likelihood_metrics(local, test, "test", may_be_empty=True).write.mode("overwrite").json(f"{model_dir}/test_metrics")

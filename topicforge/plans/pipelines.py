@@ -27,6 +27,7 @@ from topicforge.plans import products, reviews
 from topicforge.plans.products import prepare_strict_vectors_from
 from topicforge.sources.reviews import read_csv_reviews, read_json_reviews
 from topicforge.sources.stores import read_token_table, write_token_table
+from topicforge.runtime import store
 from topicforge.streaming import token_log
 
 
@@ -37,15 +38,14 @@ def clean_lenient_reviews(spark: SparkSession, json_path: str, stop_terms: DataF
     stops = StopLists.from_table(stop_terms)
     records = read_json_reviews(spark, json_path, quarantine_path=f"{table_path}_quarantine")
     current = drop_null_text(latest_versions(records.select("review_id", "loaded_at", "review_text")), "review_text")
-    raw = records.select("review_text").where(F.col("review_text").isNotNull())
-    tokens = clean_lenient(current, stops, raw_texts=raw).select("review_id", "tokens")
+    tokens = clean_lenient(current, stops).select("review_id", "tokens")
     write_token_table(tokens, table_path)
     return read_token_table(spark, table_path)
 
 
 def prepare_strict_vectors(spark: SparkSession, csv_path: str, stop_terms: DataFrame, out_dir: str) -> DataFrame:
     """Read the CSV export (header, quoted multi-line fields) and run the strict preparation."""
-    products = read_csv_reviews(spark, csv_path)
+    products = store(read_csv_reviews(spark, csv_path), "product-reviews")  # one task reads a file with line breaks in its fields
     return prepare_strict_vectors_from(products, StopLists.from_table(stop_terms), out_dir)
 
 

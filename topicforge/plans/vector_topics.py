@@ -74,7 +74,7 @@ def count_matrix_topics(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "matrix-topics")
     data, model = _matrix_fit(spark, folder, out)
     table = materialize(topics.topic_term_table(model, spark))
-    perplexity = float(model.toLocal().logPerplexity(data))
+    perplexity = float(topics.scoring_model(model, spark).logPerplexity(data))
     write_ordered_lines(matrix_lines_op(spark, table, COUNT_MATRIX_WIDTH, perplexity), f"{out}/report")
     return table
 
@@ -92,7 +92,7 @@ def matrix_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "matrix-topics")
     data, model = _matrix_fit(spark, folder, out)
     table = materialize(topics.topic_term_table(model, spark))
-    perplexity = float(model.toLocal().logPerplexity(data))
+    perplexity = float(topics.scoring_model(model, spark).logPerplexity(data))
     lines = materialize(matrix_lines_op(spark, table, COUNT_MATRIX_WIDTH, perplexity))
     write_ordered_lines(lines, f"{out}/report")
     return lines

@@ -89,7 +89,8 @@ def store(df: DataFrame, label: str) -> DataFrame:
 def number_rows(df: DataFrame, order_by: list[Column], out_col: str, start: int = 0) -> DataFrame:
     """Give rows gap-free consecutive numbers in ``order_by`` order, in parallel.
 
-    A range-partitioned sort is materialised once with a checkpoint (so its
+    The rows are stored first, since a range sort reads its input twice; it takes
+    its sample from the stored order columns alone.  The sort is materialised once with a checkpoint (so its
     partitioning cannot change between the two passes), then each partition's
     size is counted; the prefix sums of those counts (one row per partition,
     so small by construction) are broadcast and added to each row's position
@@ -98,7 +99,7 @@ def number_rows(df: DataFrame, order_by: list[Column], out_col: str, start: int
     numbering to be reproducible.
     """
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order_by).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = store(df, "rows-to-number").orderBy(*order_by).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.checkpoint(eager=True)
     pid = F.shiftright(F.col("_mid"), 33)
     sizes = ordered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_cnt"))

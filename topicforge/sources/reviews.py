@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from topicforge.runtime import spread
+from topicforge.runtime import spread, store
 
 # Declared schema of a book review record (JSON Lines).
 BOOK_REVIEW_SCHEMA = StructType(
@@ -64,9 +64,13 @@ def read_json_reviews(
     # The parser stops after the first object: as the only element of an array, text after it shows.
     whole = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<struct<review_id: string>>")
     bad = F.col("_r").isNull() | F.col(f"_r.{_CORRUPT}").isNotNull() | (F.coalesce(F.size(whole), F.lit(-1)) != 1)
-    if quarantine_path is not None:
-        parsed.where(bad).select("value").write.mode("errorifexists").text(quarantine_path)
-    return parsed.where(~bad).select([F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields])
+    fields = [F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields]
+    if quarantine_path is None:
+        return parsed.where(~bad).select(fields)
+    # Stored, so that the lines are parsed once for both outputs.
+    both = store(parsed.select(*fields, F.when(bad, F.col("value")).alias("_bad_line")), "parsed-reviews")
+    both.where("_bad_line IS NOT NULL").select("_bad_line").write.mode("errorifexists").text(quarantine_path)
+    return both.where("_bad_line IS NULL").drop("_bad_line")
 
 
 def write_json_reviews(df: DataFrame, path: str) -> None:
