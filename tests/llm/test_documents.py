@@ -20,7 +20,7 @@ from topicforge.llm.sharding import assign_shards, write_shards
 # Made-up texts: null, empty, blank, odd signs, repeated, one very long one.
 TEXTS = [None, "", " \n\t", "a b", "a b", "A b", "ÜBER über x \x1c y", "don't stop 12 #!? 👍🏽 <|endoftext|>", "w " * 9000, "x" * 3000]
 # Columns whose names the operators use themselves.
-CLASHING = ["*", "'k' AS key", "CAST(null AS int) AS n", "1 AS range", "7 AS shard", "'c' AS class", "9 AS hash"]
+CLASHING = ["*", "'k' AS key", "CAST(null AS int) AS n", "1 AS range", "7 AS shard", "'c' AS class", "9 AS hash", "'r' AS _row"]
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +105,25 @@ def test_short_texts_of_very_common_shingles_can_still_be_linked():
     assert min(levels) <= len(np.intersect1d(short, longer)) == 4
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    one, other, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(None, one), (None, other), (3, one), (4, f"{other} more"), (5, third), (5, one), (5, third), (6, "")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(-1, 36, 3), (-1, 36, 4), (3, 36, 3), (4, 37, 4), (5, 36, 5), (5, 36, 3), (5, 36, 5), (6, 0, 6)]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_a_text_that_fills_much_of_a_shard_stays_whole(spark):
+    # Copies of one text make up 0.6 of a shard, and rows without an id as much as another.
+    rows = [(i, "copy" * 5) for i in range(600)] + [(None, f"{i:020}") for i in range(1000)] + [(1000 + i, f"{i:020}x") for i in range(2290)]
+    got = assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=4).collect()
+    assert len(got) == len(rows) and len({r.shard for r in got if 0 <= r.doc_id < 600}) == 1
+    size = Counter()
+    for r in got:
+        size[r.shard] += r.size
+    assert len(size) == 4 and max(size.values()) - min(size.values()) <= 0.02 * sum(size.values())
+
+
 def test_shards_are_even_and_keep_equal_texts(spark, docs, texts, scratch):
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.expr("repeat(cast(id % 2500 as string), cast(id % 70 as int))").alias("text"))
     rows = assign_shards(many, shards=8).collect()

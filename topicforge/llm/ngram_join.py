@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from topicforge.llm.components import components
 from topicforge.llm.skew import look_up
-from topicforge.llm.text import MIX, binary_values, by_row, documents, mixed, numbered_rows, one_of_each, slices, word_hashes
+from topicforge.llm.text import MIX, binary_values, by_row, doc_key, documents, mixed, numbered_rows, one_of_each, slices, word_hashes
 from topicforge.runtime import store
 
 SLOT_BITS = 20
@@ -261,6 +261,22 @@ def _linked(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Data
     return store(with_b.mapInArrow(compare, "a long, b long"), "linked")
 
 
+def _near_duplicate_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """near_duplicates where several rows have the same id or none."""
+    rows = numbered_rows(docs)
+    ids = rows.select(F.col("_row").alias("doc_id"), doc_key().alias("id"))
+    found = near_duplicates(by_row(rows), words, percent).join(ids, "doc_id")
+    found = store(found.select("id", "n_shingles", "component_id"), "near-duplicate-rows")
+    total = found.count()
+    uses = found.groupBy("id").agg(F.count("*").alias("uses"), (F.count("*") > 1).alias("shared"))
+    names = look_up(found, uses, "id", "uses", total).groupBy("component_id").agg(
+        F.count("*").alias("rows"), F.min(F.struct("shared", "id")).alias("name")
+    )
+    return look_up(found, names, "component_id", "rows", total).select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("name.id").alias("component_id")
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word n-grams are similar.
 
@@ -269,7 +285,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     n_shingles and component_id, the smallest doc_id that links lead to.  A
     text of fewer than ``words`` words counts as one n-gram; null, empty and
     blank texts are linked with nothing.  Other columns are not read.
+
+    Rows without an id count as document -1.  Rows may share an id: each is
+    compared by itself and has a row of its own in the result, and a component
+    is then named after the smallest doc_id that no other row has, if there is one.
     """
+    if not docs.groupBy(doc_key()).count().where("count > 1").isEmpty():
+        return _near_duplicate_rows(docs, words, percent)
     all_profiles = store(profiles(docs, words, percent), "ngram-profiles")
     classes = store(
         all_profiles.where("n > 0").groupBy("class").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")), "ngram-classes"

@@ -25,8 +25,9 @@ KEYED = "doc_id long, size long, text_crc32 long, key long"
 
 
 def _sampled(share: Column, seed: int) -> Column:
-    """True with probability ``share``, decided by the row's doc_id."""
-    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) < share * (1 << 40)
+    """True with probability ``share``, decided by the row's doc_id, or by chance for rows without one."""
+    by_id = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
+    return F.when(F.col("doc_id") == -1, F.rand(seed)).otherwise(by_id) < share
 
 
 def _quantiles(sample: list[tuple[int, int, float]], width: float) -> list[tuple[int, int]]:
@@ -58,9 +59,9 @@ def _in_ranges(keyed: DataFrame, bounds: list[tuple[int, int]]) -> DataFrame:
 def _dealt(ranges: list, bounds: list[tuple[int, int]], shards: int) -> dict[int, int]:
     """The shard of each range: the largest first, each to the shard with the fewest bytes.
 
-    The ranges of one very common text stay together if they fit in half a shard.
+    The ranges of one very common text stay together if they fit in a shard.
     """
-    half = sum(r.bytes for r in ranges) / shards / 2
+    share = sum(r.bytes for r in ranges) / shards
     units: dict[tuple[int, int], list] = {}
     for r in ranges:
         key = bounds[r.range - 1][0] if r.range else None
@@ -68,7 +69,7 @@ def _dealt(ranges: list, bounds: list[tuple[int, int]], shards: int) -> dict[int
         units.setdefault((1, key) if inside else (0, r.range), []).append(r)
     parts = []
     for unit in units.values():
-        parts += [unit] if sum(r.bytes for r in unit) <= half else [[r] for r in unit]
+        parts += [unit] if sum(r.bytes for r in unit) <= share else [[r] for r in unit]
     load, shard_of = [(0, shard) for shard in range(shards)], {}
     for size, _, unit in sorted(((sum(r.bytes for r in u), u[0].range, u) for u in parts), reverse=True):
         least, shard = heapq.heappop(load)
@@ -83,7 +84,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, ranges_per_shard: int = 128
     A document's size is its text's UTF-8 bytes plus one; a null text has none.
     Returns one row per document: doc_id, size, text_crc32, shard (from 0) and
     slot (its place in the shard, without gaps from 0).  Equal texts share a
-    shard unless they would fill more than half of it.  A document larger than
+    shard unless they would fill more than that.  A document larger than
     a shard's share makes its shard larger.  The driver holds about
     ``sample_rows`` sampled keys and one row for each range.
     """
@@ -139,7 +140,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, ranges_per_shard: int = 128
 def write_shards(docs: DataFrame, path: str, shards: int = 16) -> None:
     """Write the documents to one folder for each shard (``shard=N``), with all their columns.
 
-    Each document needs a doc_id of its own.
+    Each document needs a doc_id of its own.  A column ``shard`` of the
+    documents gives way to the folder's number.
     """
     places = assign_shards(docs, shards).select(F.col("doc_id").alias("_id"), "shard")
     plain = docs.drop("shard")

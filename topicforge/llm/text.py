@@ -7,6 +7,8 @@ lower-casing the encoded text gives the same words as doing so by character.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,7 @@ from xxhash import xxh3_64_intdigest
 
 from topicforge.runtime import store
 
+ROW_COLUMNS = re.compile("_row_*", re.IGNORECASE)
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -34,8 +37,12 @@ def documents(docs: DataFrame) -> DataFrame:
 
 
 def numbered_rows(docs: DataFrame) -> DataFrame:
-    """A stored copy with a number for each row in ``_row``, as ids may be missing or repeated."""
-    return store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    """A stored copy with a number for each row in ``_row``, as ids may be missing or repeated.
+
+    A column of that name gets one more underscore at its end, until only_rows takes it off.
+    """
+    renamed = docs.withColumnsRenamed({c: f"{c}_" for c in docs.columns if ROW_COLUMNS.fullmatch(c)})
+    return store(renamed.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
 
 
 def by_row(rows: DataFrame) -> DataFrame:
@@ -45,7 +52,9 @@ def by_row(rows: DataFrame) -> DataFrame:
 
 def only_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """The numbered rows whose numbers are the doc_ids of ``kept``, with the columns they had before."""
-    return rows.join(kept.select(F.col("doc_id").alias("_kept_row")), F.col("_row") == F.col("_kept_row"), "left_semi").drop("_row")
+    return rows.join(kept.select(F.col("doc_id").alias("_kept_row")), F.col("_row") == F.col("_kept_row"), "left_semi").drop("_row").withColumnsRenamed(
+        {c: c[:-1] for c in rows.columns if ROW_COLUMNS.fullmatch(c) and c != "_row"}
+    )
 
 
 def one_of_each(rows: DataFrame, groups: DataFrame, group: str, largest: bool = False) -> DataFrame:
