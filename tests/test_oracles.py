@@ -8,6 +8,7 @@ import math
 import duckdb
 import pytest
 
+from topicforge.operators import cleaning
 from topicforge.plans import corpus_stats, products, review_texts, reviews
 
 TABLES = ["book_reviews", "product_reviews", "stop_terms", "libsvm_rows", "count_lines"]
@@ -88,3 +89,19 @@ def test_job_matches_sql(spark, folder, duck, name, job, sql):
     want_cols = [d[0] for d in want.description]
     assert got.columns == want_cols
     assert _rows(got.collect()) == _rows(want.fetchall())
+
+
+LISTED = {"remove_basic_stopwords", "normalize_tokens", "filter_stopwords", "filter_stemmed_stopwords", "strip_stopwords_text", "strip_stemmed_stopwords_text", "term_counts"}
+
+
+@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in LISTED], ids=sorted(LISTED, key=[c[0] for c in CASES].index))
+def test_stop_lists_too_large_for_the_driver_give_the_same_rows(spark, data_dir, monkeypatch, name, job, sql):
+    monkeypatch.setattr(cleaning, "MAX_LEXICON_TERMS", 3)
+    folder = str(data_dir / "odd")
+    con = duckdb.connect()
+    for table in TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    got = job(spark, folder)
+    want = con.execute(sql)
+    names = [d[0] for d in want.description]
+    assert _rows(got.select(*names).collect()) == _rows(want.fetchall())

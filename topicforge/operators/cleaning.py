@@ -35,7 +35,9 @@ from topicforge.operators.lexicon import (
     MAX_BLOCKED_TERMS,
     MAX_LEXICON_TERMS,
     remove_stop_tokens_exact,
+    stem_blocked_by_table,
     stem_blocked_terms,
+    stop_lexicon,
     stop_words,
 )
 from topicforge.runtime import TooLargeError, collect_bounded, store
@@ -50,20 +52,64 @@ class StopLists:
     lexicon: list[str]
 
     @staticmethod
-    def from_table(stop_terms: DataFrame) -> "StopLists":
-        """Both lists and the stems of the extended list, gathered in one bounded job."""
+    def from_table(stop_terms: DataFrame, max_terms: int = MAX_LEXICON_TERMS) -> "StopLists":
+        """Both lists and the stems of the extended list, gathered in one bounded job.
+
+        For work that needs the lists themselves, such as streams and saved
+        units; other jobs use ``stop_data``, which has no bound.
+        """
         listed = stop_words(stop_terms, "basic").select(F.lit("basic").alias("list_name"), "term").unionByName(
             stop_words(stop_terms, "extended").select(F.lit("extended").alias("list_name"), "term")
         )
-        rows = collect_bounded(stem_terms(listed, "term", "stem"), 2 * MAX_LEXICON_TERMS)
+        rows = collect_bounded(stem_terms(listed, "term", "stem"), 2 * max_terms)
         if rows is None:
-            raise TooLargeError(f"stop lists larger than {MAX_LEXICON_TERMS} terms each")
+            raise TooLargeError(f"stop lists larger than {max_terms} terms each")
         basic = sorted({r["term"] for r in rows if r["list_name"] == "basic"})
         words = sorted({r["term"] for r in rows if r["list_name"] == "extended"})
         stems = {r["stem"] for r in rows if r["list_name"] == "extended"}
         return StopLists(basic=basic, words=words, lexicon=sorted(set(words) | stems))
 
 
+@dataclass(frozen=True)
+class StopTables:
+    """The same data as tables (term), for lists too large for the driver; tokens are then filtered by joins."""
+
+    basic: DataFrame
+    words: DataFrame
+    lexicon: DataFrame
+
+
+def stop_data(stop_terms: DataFrame, max_terms: int | None = None) -> StopLists | StopTables:
+    """The stop lists: on the driver up to ``max_terms`` terms each, as tables beyond that."""
+    try:
+        return StopLists.from_table(stop_terms, MAX_LEXICON_TERMS if max_terms is None else max_terms)
+    except TooLargeError:
+        lexicon = store(stop_lexicon(stop_terms), "stop-lexicon")
+        return StopTables(store(stop_words(stop_terms, "basic"), "stop-words"), lexicon.where("is_word").select("term"), lexicon.select("term"))
+
+
+def with_lenient_tokens(df: DataFrame, key: str, text_col: str, stops: StopLists | StopTables) -> DataFrame:
+    """Add 'tokens': the lenient chain up to, not including, the stop-token filter."""
+    if isinstance(stops, StopLists):
+        return df.withColumn("tokens", lenient_pre_tokens(F.col(text_col), stops))
+    kept = without_basic_words(df.withColumn("tokens", tokenize(F.col(text_col))), key, stops)
+    return kept.withColumn("tokens", normalize_tokens(F.col("tokens")))
+
+
+def without_basic_words(df: DataFrame, key: str, stops: StopLists | StopTables) -> DataFrame:
+    """Drop the words of the basic list from 'tokens'."""
+    if isinstance(stops, StopLists):
+        return df.withColumn("tokens", drop_terms(F.col("tokens"), stops.basic))
+    return remove_stop_tokens_exact(df, key, "tokens", stops.basic, by_shape=False)
+
+
+def without_stop_words(df: DataFrame, key: str, stops: StopLists | StopTables) -> DataFrame:
+    """Drop short and digit-led tokens and the words of the extended list from 'tokens', not looking at stems."""
+    if isinstance(stops, StopLists):
+        return df.withColumn("tokens", filter_stop_tokens(F.col("tokens"), stops.words))
+    return remove_stop_tokens_exact(df, key, "tokens", stops.words)
+
+
 def lenient_pre_tokens(text: Column, stops: StopLists) -> Column:
     """Lenient chain up to, not including, the stop-token filter."""
     return normalize_tokens(drop_terms(tokenize(text), stops.basic))
@@ -84,7 +130,7 @@ def remove_stemmed_stop_tokens(
     df: DataFrame,
     key: str,
     tokens_col: str,
-    stops: StopLists,
+    stops: StopLists | StopTables,
     candidates: DataFrame | None = None,
     max_blocked: int = MAX_BLOCKED_TERMS,
 ) -> DataFrame:
@@ -95,6 +141,8 @@ def remove_stemmed_stop_tokens(
     """
     if candidates is None:
         candidates = df.select(F.explode(tokens_col).alias("term"))
+    if isinstance(stops, StopTables):
+        return remove_stop_tokens_exact(df, key, tokens_col, stem_blocked_by_table(candidates, stops.lexicon))
     blocked = blocked_term_list(candidates, stops, max_blocked)
     if blocked is not None:
         return df.withColumn(tokens_col, filter_stop_tokens(F.col(tokens_col), set(blocked) | set(stops.lexicon)))
@@ -104,7 +152,7 @@ def remove_stemmed_stop_tokens(
 
 def clean_lenient(
     reviews: DataFrame,
-    stops: StopLists,
+    stops: StopLists | StopTables,
     key: str = "review_id",
     text_col: str = "review_text",
     raw_texts: DataFrame | None = None,
@@ -116,9 +164,9 @@ def clean_lenient(
     table before de-duplication.  Without it, the tokens are stored before the
     stop-token filter, and both the terms and the result are taken from there.
     """
-    pre = reviews.withColumn("tokens", lenient_pre_tokens(F.col(text_col), stops)).drop(text_col)
+    pre = with_lenient_tokens(reviews, key, text_col, stops).drop(text_col)
     candidates = None
-    if raw_texts is None:
+    if raw_texts is None or isinstance(stops, StopTables):
         pre = store(pre, "split-tokens")
     else:
         candidates = raw_texts.select(F.explode(lenient_pre_tokens(F.col(text_col), stops)).alias("term"))
@@ -127,7 +175,7 @@ def clean_lenient(
 
 def clean_strict(
     docs: DataFrame,
-    stops: StopLists,
+    stops: StopLists | StopTables,
     key: str,
     text_col: str,
     raw_texts: DataFrame | None = None,

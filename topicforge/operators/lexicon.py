@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from topicforge.functions.stemming import stem_terms
 from topicforge.functions.text import WHITESPACE, is_short_or_numeric
-from topicforge.runtime import TooLargeError, collect_bounded
+from topicforge.runtime import store
 
 # Upper bound on the stop lexicon kept on the driver (words plus stems).
 MAX_LEXICON_TERMS = 200_000
@@ -34,14 +34,6 @@ def stop_words(stop_terms: DataFrame, list_name: str) -> DataFrame:
     )
 
 
-def collect_terms(df: DataFrame, column: str = "term", max_terms: int = MAX_LEXICON_TERMS) -> list[str]:
-    """Collect a bounded single-column term table to a Python list."""
-    rows = collect_bounded(df.select(column), max_terms)
-    if rows is None:
-        raise TooLargeError(f"more than {max_terms} terms; refusing to collect them")
-    return [r[0] for r in rows]
-
-
 def stem_dictionary(terms: DataFrame, column: str = "term") -> DataFrame:
     """(term, stem) for every distinct value of ``column``.
 
@@ -85,19 +77,27 @@ def stem_blocked_terms(candidates: DataFrame, lexicon_terms: list[str], column:
     )
 
 
+def stem_blocked_by_table(candidates: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """As stem_blocked_terms, without the entries, for a lexicon table (term) of any size."""
+    stems = store(stem_dictionary(candidates.where(~is_short_or_numeric(F.col("term")))), "candidate-stems")
+    listed = lexicon.select("term")
+    by_stem = stems.join(listed.withColumnRenamed("term", "stem"), "stem", "left_semi")
+    return stems.join(listed, "term", "left_semi").select("term").union(by_stem.select("term"))
+
+
 def remove_stop_tokens_exact(
-    df: DataFrame, key: str, tokens_col: str, blocked: DataFrame
+    df: DataFrame, key: str, tokens_col: str, blocked: DataFrame, by_shape: bool = True
 ) -> DataFrame:
     """Join-based stop filter for when the blocked set is too large to collect.
 
     Tokens are exploded with their positions, anti-joined with the blocked
     terms, and regrouped per key in position order.  Short and digit-led
-    tokens are dropped on the way.  Rows whose list becomes empty keep an
+    tokens are dropped on the way if ``by_shape``.  Rows whose list becomes empty keep an
     empty list.
     """
-    exploded = df.select(key, F.posexplode(tokens_col).alias("_pos", "_tok")).where(
-        ~is_short_or_numeric(F.col("_tok"))
-    )
+    exploded = df.select(key, F.posexplode(tokens_col).alias("_pos", "_tok"))
+    if by_shape:
+        exploded = exploded.where(~is_short_or_numeric(F.col("_tok")))
     kept = exploded.join(blocked.select(F.col("term").alias("_tok")), "_tok", "left_anti")
     regrouped = kept.groupBy(key).agg(
         F.transform(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from topicforge.operators import topics
-from topicforge.operators.cleaning import StopLists, clean_lenient
+from topicforge.operators.cleaning import clean_lenient, stop_data
 from topicforge.operators.corpus import REVIEW_SEED, drop_null_text, hash_split, latest_versions
 from topicforge.operators.topics import TopicModel
 from topicforge.operators.vectorize import count_vectors, with_vector
@@ -35,7 +35,7 @@ def clean_lenient_reviews(spark: SparkSession, json_path: str, stop_terms: DataF
     """Read JSON review records (declared schema), keep each review's latest delivery with text,
     clean it leniently and write the token table (failing if it exists); returns the stored table.
     """
-    stops = StopLists.from_table(stop_terms)
+    stops = stop_data(stop_terms)
     records = read_json_reviews(spark, json_path, quarantine_path=f"{table_path}_quarantine")
     current = drop_null_text(latest_versions(records.select("review_id", "loaded_at", "review_text")), "review_text")
     tokens = clean_lenient(current, stops).select("review_id", "tokens")
@@ -46,7 +46,7 @@ def clean_lenient_reviews(spark: SparkSession, json_path: str, stop_terms: DataF
 def prepare_strict_vectors(spark: SparkSession, csv_path: str, stop_terms: DataFrame, out_dir: str) -> DataFrame:
     """Read the CSV export (header, quoted multi-line fields) and run the strict preparation."""
     products = store(read_csv_reviews(spark, csv_path), "product-reviews")  # one task reads a file with line breaks in its fields
-    return prepare_strict_vectors_from(products, StopLists.from_table(stop_terms), out_dir)
+    return prepare_strict_vectors_from(products, stop_data(stop_terms), out_dir)
 
 
 def upsert_review_tokens(
@@ -57,7 +57,7 @@ def upsert_review_tokens(
     The merge is keyed by review_id with the latest loaded_at winning and
     null text deleting; applying the batch again changes nothing.
     """
-    stops = StopLists.from_table(stop_terms)
+    stops = stop_data(stop_terms)
     token_log.apply_batch(spark, table_dir, base_rows, stops, 0)
     token_log.apply_batch(spark, table_dir, batch_rows, stops, 1)
     return token_log.current_tokens(spark, table_dir)
@@ -97,7 +97,7 @@ def refresh_topic_model(
     snapshot, model_dir, scores, summary = (f"{run_dir}/{x}" for x in ("tokens", "model", "scores", "summary"))
 
     def merge() -> None:
-        token_log.apply_batch(spark, table_dir, new_rows, StopLists.from_table(stop_terms), batch_id)
+        token_log.apply_batch(spark, table_dir, new_rows, stop_data(stop_terms), batch_id)
 
     def take_snapshot() -> None:
         token_log.current_tokens(spark, table_dir).select("review_id", "tokens").write.mode("overwrite").parquet(snapshot)

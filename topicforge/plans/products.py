@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from topicforge.functions.text import tokenize
 from topicforge.functions.text import keep_alpha_tokens as keep_alpha_expr
 from topicforge.operators import corpus
-from topicforge.operators.cleaning import StopLists, clean_strict
+from topicforge.operators.cleaning import StopLists, StopTables, clean_strict, stop_data
 from topicforge.operators.vectorize import count_vectors as count_vectors_op
 from topicforge.operators.vectorize import hash_bucket, hashed_term_counts as hashed_op, tfidf
 from topicforge.operators.vocabulary import ranked_vocabulary as ranked_op
@@ -29,7 +29,7 @@ from topicforge.sources.vector_text import token_line, vector_line
 # ---------------------------------------------------------------- building blocks
 
 
-def strict_documents_from(products: DataFrame, stops: StopLists) -> DataFrame:
+def strict_documents_from(products: DataFrame, stops: StopLists | StopTables) -> DataFrame:
     """(doc_idx, line_no, tokens): kept product reviews, numbered in line order, strictly cleaned.
 
     Written once to the checkpoint folder, because the vocabulary and the
@@ -42,7 +42,7 @@ def strict_documents_from(products: DataFrame, stops: StopLists) -> DataFrame:
 
 
 def strict_documents(spark: SparkSession, folder: str) -> DataFrame:
-    stops = StopLists.from_table(tables.stop_terms(spark, folder))
+    stops = stop_data(tables.stop_terms(spark, folder))
     return strict_documents_from(tables.product_reviews(spark, folder), stops)
 
 
@@ -60,7 +60,7 @@ def vocabulary_and_vectors(docs: DataFrame, seed: int = corpus.PRODUCT_SEED) ->
     return vocab, vectors, size
 
 
-def prepare_strict_vectors_from(products: DataFrame, stops: StopLists, out_dir: str) -> DataFrame:
+def prepare_strict_vectors_from(products: DataFrame, stops: StopLists | StopTables, out_dir: str) -> DataFrame:
     """Run the strict preparation and store its outputs below ``out_dir``.
 
     Writes the token lines, the hashed term counts as vector lines, the

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicforge.operators.cleaning import StopLists, clean_lenient
+from topicforge.operators.cleaning import StopLists, StopTables, clean_lenient, stop_data
 from topicforge.operators.digests import covering_sentences, sentences
 from topicforge.operators.records import calendar_date, distinct_records, star_rating, trimmed
 from topicforge.operators.spelling import corrections, replace_terms
@@ -51,7 +51,7 @@ def correct_misspellings(spark: SparkSession, folder: str, table_path: str | Non
     return replace_terms(reviews, "review_id", "tokens", spark.read.parquet(path))
 
 
-def review_digest(reviews: DataFrame, stops: StopLists, n: int = 5) -> DataFrame:
+def review_digest(reviews: DataFrame, stops: StopLists | StopTables, n: int = 5) -> DataFrame:
     """Up to ``n`` sentences for each asin that cover what most of its reviews (review_id, asin, review_text) mention."""
     split = reviews.select("asin", "review_id", F.posexplode(sentences(F.col("review_text"))).alias("at", "sentence"))
     keyed = split.select("asin", F.struct("review_id", "at").alias("place"), "sentence")
@@ -65,7 +65,7 @@ def review_digest(reviews: DataFrame, stops: StopLists, n: int = 5) -> DataFrame
 def product_review_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's reviews in up to five of their own sentences."""
     reviews = store(current_texts(tables.book_reviews(spark, folder), ["asin"]), "current-texts")
-    return review_digest(reviews, StopLists.from_table(tables.stop_terms(spark, folder)))
+    return review_digest(reviews, stop_data(tables.stop_terms(spark, folder)))
 
 
 # Reference SQL (DuckDB) of the typed product reviews.

@@ -11,21 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicforge.functions.text import (
-    drop_terms,
-    filter_stop_tokens,
     is_short_or_numeric,
     split_words,
     tokenize,
 )
 from topicforge.operators import corpus, lexicon
-from topicforge.operators.cleaning import StopLists, clean_lenient, lenient_pre_tokens, remove_stemmed_stop_tokens
+from topicforge.operators.cleaning import (
+    StopLists,
+    StopTables,
+    clean_lenient,
+    remove_stemmed_stop_tokens,
+    stop_data,
+    with_lenient_tokens,
+    without_basic_words,
+    without_stop_words,
+)
 from topicforge.operators.lexicon import MAX_BLOCKED_TERMS, stem_blocked_terms
 from topicforge.operators.vectorize import count_vectors
 from topicforge.operators.vocabulary import document_frequency as doc_freq_table
 from topicforge.operators.vocabulary import pruned_vocabulary as pruned_vocab_table
 from topicforge.plans import tables
 from topicforge.plans.stem_sql import stem_ctes
-from topicforge.runtime import collect_bounded, materialize, new_work_dir, spread
+from topicforge.runtime import collect_bounded, materialize, new_work_dir, spread, store
 from topicforge.sources.stores import read_token_table, write_token_table
 
 REVIEW_COLUMNS = ["review_id", "asin", "reviewer_id", "review_text", "overall", "loaded_at"]
@@ -52,7 +59,7 @@ def _ids_with_text(book: DataFrame) -> DataFrame:
     return corpus.latest_versions(flagged).where("has_text").select("review_id")
 
 
-def lenient_tokens_from(book: DataFrame, stops: StopLists, extra: list[str] | None = None) -> DataFrame:
+def lenient_tokens_from(book: DataFrame, stops: StopLists | StopTables, extra: list[str] | None = None) -> DataFrame:
     """Cleaned token lists of the current reviews: (review_id, tokens, *extra)."""
     current = current_texts(book, extra)
     raw_texts = spread(book.select("review_text").where(F.col("review_text").isNotNull()))
@@ -62,7 +69,7 @@ def lenient_tokens_from(book: DataFrame, stops: StopLists, extra: list[str] | No
 
 
 def lenient_tokens(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
-    stops = StopLists.from_table(tables.stop_terms(spark, folder))
+    stops = stop_data(tables.stop_terms(spark, folder))
     return lenient_tokens_from(tables.book_reviews(spark, folder), stops, extra)
 
 
@@ -71,11 +78,10 @@ def cleaned_token_table(spark: SparkSession, folder: str, extra: list[str] | Non
     return materialize(lenient_tokens(spark, folder, extra))
 
 
-def _normalized(spark: SparkSession, folder: str) -> tuple[DataFrame, StopLists]:
-    stops = StopLists.from_table(tables.stop_terms(spark, folder))
+def _normalized(spark: SparkSession, folder: str) -> tuple[DataFrame, StopLists | StopTables]:
+    stops = stop_data(tables.stop_terms(spark, folder))
     current = current_texts(tables.book_reviews(spark, folder))
-    out = current.select("review_id", lenient_pre_tokens(F.col("review_text"), stops).alias("tokens"))
-    return out, stops
+    return with_lenient_tokens(current, "review_id", "review_text", stops).select("review_id", "tokens"), stops
 
 
 # ---------------------------------------------------------------- row operators
@@ -116,9 +122,7 @@ def tokenize_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_basic_stopwords(spark: SparkSession, folder: str) -> DataFrame:
     """Raw tokens minus exact matches of the basic stop list."""
-    basic = lexicon.collect_terms(lexicon.stop_words(tables.stop_terms(spark, folder), "basic"))
-    current = current_texts(tables.book_reviews(spark, folder))
-    return current.select("review_id", drop_terms(tokenize(F.col("review_text")), basic).alias("tokens"))
+    return without_basic_words(tokenize_reviews(spark, folder), "review_id", stop_data(tables.stop_terms(spark, folder)))
 
 
 def normalize_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +145,7 @@ def stop_lexicon(spark: SparkSession, folder: str) -> DataFrame:
 def filter_stopwords(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised tokens minus short, digit-led and listed words (no stemming)."""
     out, stops = _normalized(spark, folder)
-    return out.select("review_id", filter_stop_tokens(F.col("tokens"), stops.words).alias("tokens"))
+    return without_stop_words(out, "review_id", stops)
 
 
 def filter_stemmed_stopwords(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,15 +155,15 @@ def filter_stemmed_stopwords(spark: SparkSession, folder: str) -> DataFrame:
 
 def strip_stopwords_text(spark: SparkSession, folder: str) -> DataFrame:
     """Review text with stop words removed word by word (case-sensitive), single-spaced."""
-    stops = StopLists.from_table(tables.stop_terms(spark, folder))
+    stops = stop_data(tables.stop_terms(spark, folder))
     current = current_texts(tables.book_reviews(spark, folder))
-    words = filter_stop_tokens(split_words(F.col("review_text")), stops.words)
-    return current.select("review_id", F.array_join(words, " ").alias("text"))
+    words = current.select("review_id", split_words(F.col("review_text")).alias("tokens"))
+    return without_stop_words(words, "review_id", stops).select("review_id", F.array_join("tokens", " ").alias("text"))
 
 
 def strip_stemmed_stopwords_text(spark: SparkSession, folder: str) -> DataFrame:
     """Review text with stop words by form or stem removed word by word, single-spaced."""
-    stops = StopLists.from_table(tables.stop_terms(spark, folder))
+    stops = stop_data(tables.stop_terms(spark, folder))
     current = current_texts(tables.book_reviews(spark, folder))
     words = current.select("review_id", split_words(F.col("review_text")).alias("tokens"))
     raw = spread(tables.book_reviews(spark, folder).select("review_text").where(F.col("review_text").isNotNull()))
@@ -187,7 +191,8 @@ def stem_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def stopword_removal_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token occurrences and reviews removed by each stop-lexicon entry."""
-    normalized, stops = _normalized(spark, folder)
+    normalized, _ = _normalized(spark, folder)
+    stops = StopLists.from_table(tables.stop_terms(spark, folder))
     occurrences = normalized.select("review_id", F.explode("tokens").alias("term")).where(
         ~is_short_or_numeric(F.col("term"))
     )
@@ -235,12 +240,11 @@ def empty_vector_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews whose thresholded vector is empty, with the reason."""
     tokens = cleaned_token_table(spark, folder)
     vocab = pruned_vocabulary_from(tokens)
-    any_vocab = count_vectors(tokens, "review_id", "tokens", vocab, min_tf=1).withColumnRenamed("term_ids", "_any")
-    both = count_vectors(any_vocab.drop("counts"), "review_id", "tokens", vocab, min_tf=2)
-    empty = both.where(F.size("term_ids") == 0)
+    vectors = count_vectors(tokens, "review_id", "tokens", vocab, min_tf=1)
+    empty = vectors.where(~F.exists("counts", lambda n: n >= 2))
     reason = (
         F.when(F.size("tokens") == 0, "no_tokens")
-        .when(F.size("_any") == 0, "no_vocabulary_term")
+        .when(F.size("term_ids") == 0, "no_vocabulary_term")
         .otherwise("below_min_tf")
     )
     return empty.select("review_id", reason.alias("reason"), F.size("tokens").alias("n_tokens"))
@@ -249,15 +253,15 @@ def empty_vector_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Documents, empty documents, tokens and distinct terms at each cleaning stage."""
     book = tables.book_reviews(spark, folder)
-    stops = StopLists.from_table(tables.stop_terms(spark, folder))
-    current = current_texts(book)
+    stops = stop_data(tables.stop_terms(spark, folder))
+    current = store(current_texts(book), "current-texts")
     raw = current.select(
         "review_id",
         tokenize(F.col("review_text")).alias("tokens"),
         (F.regexp_replace("review_text", r"[ \t\n\u000B\f\r]", "") == "").alias("_empty"),
     )
-    normalized = current.select("review_id", lenient_pre_tokens(F.col("review_text"), stops).alias("tokens"))
-    cleaned = materialize(lenient_tokens_from(book, stops))
+    normalized = store(with_lenient_tokens(current, "review_id", "review_text", stops).select("review_id", "tokens"), "split-tokens")
+    cleaned = store(remove_stemmed_stop_tokens(normalized, "review_id", "tokens", stops), "cleaned-tokens")
     vocab = pruned_vocabulary_from(cleaned)
     vectors = thresholded_vectors_from(cleaned, vocab)
 
