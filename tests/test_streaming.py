@@ -84,6 +84,22 @@ def test_stream_restart_neither_loses_nor_repeats(spark, rows, stops, scratch):
     assert counts == want
 
 
+def test_counts_stay_exact_when_the_log_is_compacted(spark, rows, stops, scratch):
+    for batch_id, delivery in enumerate(DELIVERIES):
+        batch = spark.createDataFrame([delivery], BOOK_REVIEW_SCHEMA)
+        for _ in range(1 + (batch_id == 6)):  # a batch that is done again after a stop
+            review_streams.apply_counted_batch(spark, scratch, batch, stops, batch_id, compact_every=3)
+    assert token_log.last_state(spark, scratch) == 6 and token_log.last_state(spark, scratch, 5) == 3
+    assert token_log.read_changes(spark, scratch).count() == 5  # reviews 1 to 3, and two batches since
+    expected = _expected(rows, stops)
+    assert {r["review_id"]: r["tokens"] for r in token_log.current_tokens(spark, scratch).collect()} == expected
+    counts = {r["term"]: r["term_count"] for r in review_streams.current_term_counts(spark, scratch).collect()}
+    words = [t for tokens in expected.values() for t in tokens]
+    assert counts == {t: words.count(t) for t in words}
+    with pytest.raises(ValueError, match="compacted"):
+        token_log.apply_batch(spark, scratch, rows, stops, 5)
+
+
 def test_vectors_of_a_stream_equal_those_of_a_table(spark, scratch):
     stops = StopLists(basic=["the"], words=["connect"], lexicon=["connect"])
     fitted = online_topics.fixed_feature_model(stops, spark.createDataFrame([(i, ["apple", "river", "stone"][i % 2 :]) for i in range(4)], "review_id long, tokens array<string>"))

@@ -30,6 +30,10 @@ VECTOR_SCHEMA = "review_id bigint, loaded_at timestamp, deleted boolean, term_id
 DELTA_SCHEMA = "term string, term_count bigint, doc_freq bigint"
 
 
+# A counting stream sums up its log after so many batches.
+COMPACT_EVERY = 20
+
+
 def review_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet", max_files_per_trigger: int = 1) -> DataFrame:
     """Deliveries arriving as files in ``source_dir``, read with the declared review schema."""
     return (
@@ -93,8 +97,15 @@ def term_deltas(before: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def apply_counted_batch(spark: SparkSession, table_dir: str, rows: DataFrame, stops: StopLists, batch_id: int) -> None:
-    """Record a batch of changes and the term-count deltas it causes."""
+def apply_counted_batch(
+    spark: SparkSession, table_dir: str, rows: DataFrame, stops: StopLists, batch_id: int, compact_every: int = COMPACT_EVERY
+) -> None:
+    """Record a batch of changes and the term-count deltas it causes.
+
+    Every ``compact_every`` batches, those before are summed up in one state.
+    """
+    if batch_id and batch_id % compact_every == 0:
+        token_log.compact(spark, table_dir, batch_id)
     changes = token_log.clean_deliveries(rows, stops)
     changes = changes.checkpoint(eager=True)
     keys = changes.select("review_id")

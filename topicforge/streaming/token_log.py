@@ -9,6 +9,10 @@ latest ``loaded_at`` over all batches, tombstones removed.  Because "latest
 wins" is associative and commutative, the result does not depend on the
 order in which batches or rows arrive, and re-applying a batch changes
 nothing.
+
+``compact`` sums up all batches before a number in one state, the latest change
+per review_id.  Readers then take the newest state and the batches since, so
+what they read grows with the reviews and not with the number of batches.
 """
 
 from __future__ import annotations
@@ -40,12 +44,46 @@ def clean_deliveries(rows: DataFrame, stops: StopLists) -> DataFrame:
 
 
 def write_changes(changes: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one batch of changes; re-running the same batch replaces its folder."""
+    """Write one batch of changes; re-running the same batch replaces its folder.
+
+    Batches that a state has summed up can't be replaced any more.
+    """
+    if batch_id < last_state(changes.sparkSession, table_dir):
+        raise ValueError(f"batch {batch_id} is already part of a compacted state")
     changes.write.mode("overwrite").parquet(f"{table_dir}/changes/batch_id={batch_id}")
 
 
+def last_state(spark: SparkSession, table_dir: str, most: int | None = None) -> int:
+    """The number before which the newest finished state (up to ``most``) sums up all batches, 0 without one."""
+    try:
+        finished = spark.read.schema("before bigint").json(f"{table_dir}/finished_states/*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    if most is not None:
+        finished = finished.where(F.col("before") <= most)
+    return finished.agg(F.max("before")).first()[0] or 0
+
+
+def compact(spark: SparkSession, table_dir: str, before_batch: int) -> None:
+    """Sum up all batches before ``before_batch`` in one state.
+
+    The state counts only once its mark is written, so a stopped call does no harm.
+    """
+    if last_state(spark, table_dir, before_batch) == before_batch:
+        return
+    state = latest_state(read_changes(spark, table_dir, before_batch))
+    state.write.mode("overwrite").parquet(f"{table_dir}/states/{before_batch}")
+    mark = spark.createDataFrame([(before_batch,)], "before bigint")
+    mark.write.mode("overwrite").json(f"{table_dir}/finished_states/{before_batch}")
+
+
 def read_changes(spark: SparkSession, table_dir: str, before_batch: int | None = None) -> DataFrame:
-    """All changes, or those of batches before ``before_batch`` (pruned by folder)."""
+    """All changes, or those of batches before ``before_batch`` (pruned by folder).
+
+    Of batches in a compacted state, only the latest change of each review.
+    """
     try:
         changes = spark.read.schema(CHANGE_SCHEMA + ", batch_id bigint").parquet(f"{table_dir}/changes")
     except AnalysisException as error:
@@ -54,7 +92,11 @@ def read_changes(spark: SparkSession, table_dir: str, before_batch: int | None =
         return spark.createDataFrame([], CHANGE_SCHEMA + ", batch_id bigint")
     if before_batch is not None:
         changes = changes.where(F.col("batch_id") < before_batch)
-    return changes
+    summed_up = last_state(spark, table_dir, before_batch)
+    if not summed_up:
+        return changes
+    state = spark.read.schema(CHANGE_SCHEMA).parquet(f"{table_dir}/states/{summed_up}")
+    return changes.where(F.col("batch_id") >= summed_up).unionByName(state.withColumn("batch_id", F.lit(summed_up - 1).cast("bigint")))
 
 
 def latest_state(changes: DataFrame) -> DataFrame:
