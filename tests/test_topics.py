@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -190,3 +191,19 @@ def test_em_topics_need_no_matrix_on_the_driver(spark, em, data, monkeypatch):
         assert r.prob == pytest.approx(matrix[r.term_id, r.topic] / matrix[:, r.topic].sum())
     with pytest.raises(TooLargeError):
         topics.scoring_model(em, spark)
+
+
+def test_likelihood_bound_is_that_of_the_model(spark, online, em, data):
+    for model in (online, topics.scoring_model(em, spark), topics.fit_online(data, 8, 3, 5, 1, doc_concentration=[0.2, 0.7, 1.5], topic_concentration=0.3)):
+        assert topics.likelihood_bound(model, data) == pytest.approx(model.logLikelihood(data), rel=1e-8)
+
+
+def test_likelihood_costs_a_document_only_its_own_terms(spark):
+    size = 400_000
+    docs = spark.range(8000).select(F.array(F.col("id").cast("int")).alias("term_ids"), F.array(F.lit(2)).alias("counts"), "id")
+    wide = topics.fit_input(docs, "id", size, num_partitions=4)
+    model = topics.fit_online(wide, size, k=2, max_iter=1, seed=1)
+    start = time.perf_counter()
+    metrics = topics.likelihood_metrics(model, wide, "train").first()
+    assert metrics["n_tokens"] == 16_000 and metrics["log_likelihood"] < 0
+    assert time.perf_counter() - start < 20
