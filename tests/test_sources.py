@@ -133,3 +133,12 @@ def test_append_json_keeps_earlier_rows(spark, scratch):
     append_json(df, scratch)
     append_json(df, scratch)
     assert spark.read.json(scratch).count() == 2
+
+
+def test_csv_export_is_split_into_short_files(spark, scratch):
+    rows = [(i, "p", "5.0", "t", f'line one\nline "two", {i}', "2018") for i in range(10)]
+    df = spark.createDataFrame(rows, "line_no bigint, product_id string, rating string, title string, review string, posted string")
+    write_csv_reviews(df.coalesce(1), scratch, max_rows_per_file=3)
+    back = read_csv_reviews(spark, scratch).withColumn("file", F.input_file_name())
+    assert back.groupBy("file").count().agg(F.max("count")).first()[0] == 3
+    assert sorted(map(tuple, back.drop("file").collect())) == rows

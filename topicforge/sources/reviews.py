@@ -40,6 +40,9 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Columns of a product review export; every field is read as text.
 PRODUCT_REVIEW_COLUMNS = ["line_no", "product_id", "rating", "title", "review", "posted"]
 
+# Rows in a file of a CSV export.
+CSV_ROWS_PER_FILE = 50_000
+
 _CORRUPT = "_corrupt_record"
 
 
@@ -107,8 +110,12 @@ def read_csv_reviews(spark: SparkSession, path: str, columns: list[str] = PRODUC
     return raw.withColumn("line_no", F.col("line_no").cast("bigint"))
 
 
-def write_csv_reviews(df: DataFrame, path: str) -> None:
-    """Write a CSV export with a header, quoting where needed and doubling quotes."""
+def write_csv_reviews(df: DataFrame, path: str, max_rows_per_file: int = CSV_ROWS_PER_FILE) -> None:
+    """Write a CSV export with a header, quoting where needed and doubling quotes.
+
+    One task reads a whole file, since fields may hold line breaks; files are
+    therefore kept short.
+    """
     (
         df.select([F.col(c).cast("string") for c in df.columns])
         .write.mode("errorifexists")
@@ -117,6 +124,7 @@ def write_csv_reviews(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("maxRecordsPerFile", max_rows_per_file)
         .csv(path)
     )
 
