@@ -207,3 +207,17 @@ def test_likelihood_costs_a_document_only_its_own_terms(spark):
     metrics = topics.likelihood_metrics(model, wide, "train").first()
     assert metrics["n_tokens"] == 16_000 and metrics["log_likelihood"] < 0
     assert time.perf_counter() - start < 20
+
+
+def test_em_fits_agree_with_and_without_the_terms_on_the_driver(spark, data, em, monkeypatch):
+    monkeypatch.setattr(topics, "DRIVER_MATRIX_SHARE", 0.0)
+    spread_out = topics.fit_em(data, 8, k=2, max_iter=20, seed=1)
+    assert em.trainingLogLikelihood() == pytest.approx(spread_out.trainingLogLikelihood(), rel=0.02)
+    assert em.getMaxIter() == spread_out.getMaxIter() == 20
+
+
+def test_em_numbers_documents_as_their_checkpointed_input(spark, em, data, scratch):
+    em.save(scratch)
+    saved = spark.read.parquet(f"{scratch}/oldModel/data/topicCounts").where("id >= 0")
+    numbered = data.withColumn("id", F.monotonically_increasing_id()).where(F.size("term_ids") > 0)
+    assert {r[0] for r in saved.select("id").collect()} == {r[0] for r in numbered.select("id").collect()}
