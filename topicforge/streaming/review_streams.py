@@ -22,6 +22,7 @@ from topicforge.operators.topics import TopicModel
 from topicforge.operators.corpus import latest_versions
 from topicforge.operators.vectorize import vectorizer, vocabulary_terms
 from topicforge.plans.reviews import CURRENT_TOKENS_SQL, DOCUMENT_FREQUENCY_SQL
+from topicforge.runtime import spread
 from topicforge.sources.reviews import BOOK_REVIEW_SCHEMA
 from topicforge.streaming import token_log
 
@@ -183,23 +184,27 @@ def run_vector_stream(
 ) -> StreamingQuery:
     """Turn arriving reviews into vectors with a saved cleaning and vectorising unit, until caught up.
 
-    The unit works row by row, so the rows go straight to the file sink, which
-    writes each of them once, also after a stop.
+    The unit gets each batch as a table, whose distinct terms it stems once.
+    The vectors go to a folder of the batch, replaced if the batch comes again.
     """
-    rows = review_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger).select("review_id", "loaded_at", "review_text")
-    vectors = PipelineModel.load(features_dir).transform(rows)
-    out = vectors.select(
-        "review_id", "loaded_at", F.col("review_text").isNull().alias("deleted"),
-        vector_indices(F.col("features")).alias("term_ids"), vector_values(F.col("features")).cast("array<bigint>").alias("counts"),
-    )
-    query = out.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start(table_dir)
-    query.awaitTermination()
-    return query
+    unit = PipelineModel.load(features_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = latest_versions(spread(batch.select("review_id", "loaded_at", "review_text")))
+        vectors = unit.transform(rows.withColumn("deleted", F.col("review_text").isNull()))
+        out = vectors.select(
+            "review_id", "loaded_at", "deleted",
+            vector_indices(F.col("features")).alias("term_ids"), vector_values(F.col("features")).cast("array<bigint>").alias("counts"),
+        )
+        out.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+    return _run(review_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger), handle, checkpoint_dir)
 
 
 def current_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
     """(review_id, loaded_at, term_ids, counts): the vector of each review's latest delivery, if that has a text."""
-    return latest_versions(spark.read.schema(VECTOR_SCHEMA).parquet(table_dir)).where(~F.col("deleted")).drop("deleted")
+    changes = spark.read.schema(VECTOR_SCHEMA + ", batch_id bigint").parquet(table_dir).drop("batch_id")
+    return latest_versions(changes).where(~F.col("deleted")).drop("deleted")
 
 
 # Reference SQL (DuckDB): once every delivery has been read, the streams equal the batch jobs.
