@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from topicforge.functions.text import count_pieces, split_words, tokenize
-from topicforge.operators.cleaning import StopLists, clean_lenient, clean_strict, remove_stemmed_stop_tokens
+from topicforge.operators.cleaning import (
+    StopLists,
+    candidate_terms,
+    clean_lenient,
+    clean_strict,
+    lenient_pre_tokens,
+    remove_stemmed_stop_tokens,
+    strict_pre_tokens,
+)
 from topicforge.operators.corpus import drop_short_docs
 from topicforge.operators.lexicon import remove_stop_tokens_exact, stem_blocked_terms, stop_lexicon
 
@@ -57,6 +65,13 @@ def test_lenient_cleaning_examples(spark, stops):
     assert got == {i: want for i, _, want in LENIENT}
 
 
+def test_candidate_terms_come_from_distinct_raw_tokens(spark, stops):
+    texts = spark.createDataFrame([("The battery,screen works",), ("the  BATTERY,screen don't",), ("don't. screen",), ("",), (None,)], "t string")
+    lenient = candidate_terms(texts, "t", lambda text: lenient_pre_tokens(text, stops))
+    assert sorted(r["term"] for r in lenient.collect()) == ["battery", "dont", "screen", "screen"]
+    assert sorted(r["term"] for r in candidate_terms(texts, "t", strict_pre_tokens).collect()) == ["screen", "works"]
+
+
 STRICT = [
     (10, "Great battery sturdy screen", ["great", "battery", "sturdy", "screen"]),
     (11, "great sturdy phone", None),
