@@ -16,6 +16,7 @@ from topicforge.llm.exact_dedup import exact_duplicates, without_duplicates
 from topicforge.llm.ngram_join import SLOT_BITS, _prefix, near_duplicates, shingle_sets, without_near_duplicates
 from topicforge.llm.packing import best_filling, fill_windows, pack_documents
 from topicforge.llm.sharding import assign_shards, write_shards
+from topicforge.llm.text import numbered_rows
 
 # Made-up texts: null, empty, blank, odd signs, repeated, one very long one.
 TEXTS = [None, "", " \n\t", "a b", "a b", "A b", "ÜBER über x \x1c y", "don't stop 12 #!? 👍🏽 <|endoftext|>", "w " * 9000, "x" * 3000]
@@ -196,3 +197,12 @@ def test_empty_tables(empty):
     assert exact_duplicates(empty).count() == near_duplicates(empty).count() == assign_shards(empty).count() == 0
     assert pack_documents(empty, os.path.join(path, "word_bpe_49k.json"), 2).count() == 0
     assert encode_documents(empty, os.path.join(path, "byte_bpe_multi_50k.tiktoken")).count() == 0
+
+
+def test_only_rows_without_ids_of_their_own_are_copied(spark, scratch):
+    spark.createDataFrame([(1, "a b"), (None, "a b"), (3, None)], "doc_id long, text string").write.parquet(scratch)
+    table = spark.read.parquet(scratch)
+    assert numbered_rows(table).inputFiles() == table.inputFiles()
+    assert sorted(r._row for r in numbered_rows(table).collect()) == [-1, 1, 3]
+    twice = numbered_rows(table.union(table))
+    assert not set(twice.inputFiles()) & set(table.inputFiles()) and twice.select("_row").distinct().count() == 6

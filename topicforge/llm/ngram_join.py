@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from topicforge.llm.components import components
 from topicforge.llm.skew import look_up
-from topicforge.llm.text import MIX, binary_values, by_row, doc_key, documents, mixed, numbered_rows, one_of_each, slices, word_hashes
+from topicforge.llm.text import MIX, binary_values, by_row, doc_key, documents, has_own_ids, mixed, numbered_rows, one_of_each, slices, word_hashes
 from topicforge.runtime import store
 
 SLOT_BITS = 20
@@ -290,7 +290,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     compared by itself and has a row of its own in the result, and a component
     is then named after the smallest doc_id that no other row has, if there is one.
     """
-    if not docs.groupBy(doc_key()).count().where("count > 1").isEmpty():
+    if not has_own_ids(docs):
         return _near_duplicate_rows(docs, words, percent)
     all_profiles = store(profiles(docs, words, percent), "ngram-profiles")
     classes = store(

@@ -31,17 +31,25 @@ def doc_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(-1).cast("long"))
 
 
+def has_own_ids(docs: DataFrame) -> bool:
+    """Whether no two rows have the same id."""
+    return docs.groupBy(doc_key()).count().where("count > 1").isEmpty()
+
+
 def documents(docs: DataFrame) -> DataFrame:
     """Only what the operators read: doc_id and the text's bytes, under fixed names."""
     return docs.select(doc_key().alias("doc_id"), text_bytes().alias("text"))
 
 
 def numbered_rows(docs: DataFrame) -> DataFrame:
-    """A stored copy with a number for each row in ``_row``, as ids may be missing or repeated.
+    """The documents with a number for each row in ``_row``: the id, if every row has its own.
 
-    A column of that name gets one more underscore at its end, until only_rows takes it off.
+    If ids are repeated, the rows are numbered in a stored copy.  A column of
+    that name gets one more underscore at its end, until only_rows takes it off.
     """
     renamed = docs.withColumnsRenamed({c: f"{c}_" for c in docs.columns if ROW_COLUMNS.fullmatch(c)})
+    if has_own_ids(docs):
+        return renamed.withColumn("_row", doc_key())
     return store(renamed.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
 
 
