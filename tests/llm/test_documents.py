@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,6 +179,18 @@ def test_packed_pieces_hold_all_tokens_once(docs, texts):
     assert max(sequences.values()) <= 64
 
 
+def test_packing_leaves_no_words_in_the_memory_of_workers(spark, docs):
+    def known(batches):
+        from topicforge.llm.packing import _encoders
+
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"encoders": [len(_encoders)], "words": [sum(len(e.often) + len(e.new) for e in _encoders)]})
+
+    pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2).count()
+    left = spark.range(64).repartition(8).mapInArrow(known, "encoders long, words long").agg(F.sum("encoders"), F.sum("words")).first()
+    assert left[0] > 0 and left[1] == 0
+
+
 def test_byte_tokens_equal_the_library_and_decode_back(docs, texts):
     import tiktoken
 

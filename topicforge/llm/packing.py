@@ -92,6 +92,11 @@ class WordEncoder:
         self.new.update(islice(new.items(), MOST_CACHED))
         return ids
 
+    def forget(self) -> None:
+        """Give up the memory of all known words."""
+        self.often.clear()
+        self.new.clear()
+
 
 _encoders: list[WordEncoder] = []  # the last one, kept between the tasks of a Python worker
 
@@ -118,7 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int,
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             texts, doc_ids = binary_values(batch, "text"), batch.column("doc_id").to_pylist()
-            for a, b in slices(batch):
+            for a, b in slices(batch, 2 << 20):
                 split = [bytes(t).lower().split() for t in texts[a:b]]
                 ids_of_word = encoder.encode(set().union(*split))
                 rows = []
@@ -132,6 +137,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int,
                         seen[length] += 1
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), TYPES, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, NAMES)
+        encoder.forget()  # the worker lives on, and later jobs need its memory
 
     return documents(docs).mapInArrow(cut, PIECES)
 
