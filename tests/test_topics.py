@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from topicforge.functions.formatting import double_text
 from topicforge.operators import topics
 from topicforge.operators.reports import matrix_report_lines, topic_report_lines
 from topicforge.operators.topics import TopicModel
-from topicforge.runtime import TooLargeError
+from topicforge.runtime import TooLargeError, checkpoint_root
 
 FRUIT = ["apple", "pear", "plum", "kiwi"]
 TOOLS = ["bolt", "gear", "lever", "screw"]
@@ -221,3 +222,11 @@ def test_em_numbers_documents_as_their_checkpointed_input(spark, em, data, scrat
     saved = spark.read.parquet(f"{scratch}/oldModel/data/topicCounts").where("id >= 0")
     numbered = data.withColumn("id", F.monotonically_increasing_id()).where(F.size("term_ids") > 0)
     assert {r[0] for r in saved.select("id").collect()} == {r[0] for r in numbered.select("id").collect()}
+
+
+def test_em_fit_leaves_no_copies_of_its_documents(spark, data):
+    copies = Path(checkpoint_root(spark).removeprefix("file:"), "topicforge")
+    before = set(copies.glob("em-state-*"))
+    model = topics.fit_em(data, 8, k=2, max_iter=3, seed=1, checkpoint_interval=1)
+    assert copies.is_dir() and set(copies.glob("em-state-*")) == before
+    assert model.trainingLogLikelihood() < 0

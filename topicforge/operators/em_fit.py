@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicforge.functions.vectors import vector_indices, vector_values
-from topicforge.runtime import new_work_dir, store
+from topicforge.runtime import new_work_dir
 
 # A row holds a document, or (with a first_term) one task's sums for TERMS_PER_ROW terms.
 _STATE = "id bigint, terms array<int>, counts array<double>, weights binary, first_term int"
@@ -159,7 +159,8 @@ def fit_in_place(lda: LDA, data: DataFrame, size: int, alpha: float, eta: float)
     """Fit ``lda`` (optimizer 'em') on ``data.features``, whose terms' weights must fit the driver.
 
     The documents are stored every ``checkpointInterval`` iterations, so a
-    lost executor costs no more than those since.  ``data`` must be
+    lost executor costs no more than those since.  Only the latest copy is
+    kept, and none after the fit.  ``data`` must be
     checkpointed: documents are numbered as Spark's optimiser does it.
     """
     spark = data.sparkSession
@@ -169,16 +170,27 @@ def fit_in_place(lda: LDA, data: DataFrame, size: int, alpha: float, eta: float)
     numbered = data.select(F.monotonically_increasing_id().alias("id"), pairs.alias("_p")).where(F.size("_p") > 0)
     state = numbered.select("id", F.col("_p.t").alias("terms"), F.col("_p.c").alias("counts")).coalesce(tasks)
     shared, cached = None, None
+    copies: list[str] = []  # folders that this fit has made
+
+    def keep_copies(n: int) -> None:
+        while len(copies) > n:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(copies.pop(0))
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
     for done in range(lda.getMaxIter() + 1):
         state = _pass(state, size, k, seed, alpha, shared)
         if interval > 0 and done % interval == 0:
-            state, now_cached = store(state, "em-state"), None
+            path = new_work_dir(spark, "em-state")
+            state.write.parquet(path)
+            copies.append(path)
+            state, now_cached = spark.read.schema(_STATE).parquet(path), None
         else:
             state = now_cached = state.persist(StorageLevel.MEMORY_AND_DISK)
         weights = _term_weights(state, size, k)
         if cached is not None:
             cached.unpersist()
         cached = now_cached
+        keep_copies(1)
         if done < lda.getMaxIter():
             shares = (weights + eta - 1) / (weights.sum(axis=0) + size * (eta - 1))
             shared = spark.sparkContext.broadcast(shares.astype(np.float32))
@@ -186,4 +198,5 @@ def fit_in_place(lda: LDA, data: DataFrame, size: int, alpha: float, eta: float)
     model = _saved(lda, state, weights)
     if cached is not None:
         cached.unpersist()
+    keep_copies(0)
     return model
