@@ -230,3 +230,12 @@ def test_em_fit_leaves_no_copies_of_its_documents(spark, data):
     model = topics.fit_em(data, 8, k=2, max_iter=3, seed=1, checkpoint_interval=1)
     assert copies.is_dir() and set(copies.glob("em-state-*")) == before
     assert model.trainingLogLikelihood() < 0
+
+
+def test_topic_table_of_a_saved_em_model_needs_no_other_copy(spark, em, scratch):
+    em.save(scratch)
+    copies = Path(checkpoint_root(spark).removeprefix("file:"), "topicforge")
+    before = set(copies.glob("em-weights-*"))
+    table = topics.topic_term_table(em, spark, scratch)
+    assert set(copies.glob("em-weights-*")) == before
+    assert sorted(table.collect()) == sorted(topics.topic_term_table(em, spark).collect())

@@ -108,8 +108,9 @@ def training_mixtures(spark: SparkSession, path: str) -> DataFrame:
 def fit_em_topic_model(spark: SparkSession, folder: str) -> DataFrame:
     """(topic, term_id, weight, prob) of the 100-topic EM fit on the train vectors."""
     run = em_run(spark, folder)
-    save_em(run, new_work_dir(spark, "em-model"))
-    return topics.topic_term_table(run.model, spark)
+    out = new_work_dir(spark, "em-model")
+    save_em(run, out)
+    return topics.topic_term_table(run.model, spark, f"{out}/model")
 
 
 def train_em_topics(spark: SparkSession, folder: str) -> DataFrame:
